@@ -67,3 +67,16 @@ def utc_month(ts: Column | str) -> Column:
 def millis_between(start: Column | str, end: Column | str) -> Column:
     """Whole milliseconds from ``start`` to ``end`` (negative when end is earlier)."""
     return F.unix_millis(_col(end)) - F.unix_millis(_col(start))
+
+
+def with_computed(df, **columns: Column):
+    """``df`` plus ``columns``, each evaluated exactly once per row.
+
+    Catalyst may push a filter below the projection that computes a column
+    and inline the expression into every predicate that uses it, so an
+    expensive parse would run once per reference.  Producing the columns
+    through a one-row ``inline`` generator keeps them materialised: filters
+    stay above the generator and read the computed values.
+    """
+    fields = [c.alias(name) for name, c in columns.items()]
+    return df.select("*", F.inline(F.array(F.struct(*fields))))

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skein.functions.parsing import with_computed
 from skein.functions.text import normalized_tag, space_pieces, words
 
 WINDOW_LENGTH = "120 seconds"
@@ -39,15 +40,23 @@ def _phrase_array(phrases: Sequence[str]) -> Column:
     )
 
 
-def _matched_phrases(text: Column, phrases: Sequence[str]) -> Column:
-    """The phrases all of whose words occur among the words of ``text``."""
-    ws = words(text)
-    return F.filter(_phrase_array(phrases), lambda p: F.forall(p["words"], lambda w: F.array_contains(ws, w)))
+def _with_matched_phrases(messages: DataFrame, phrases: Sequence[str]) -> DataFrame:
+    """Add ``_matched``: the phrases all of whose words occur among the words of the text.
+
+    The words are computed once per message and then probed for every
+    phrase word, rather than re-tokenising the text for each probe.
+    """
+    with_words = with_computed(messages, _words=words(F.col("text")))
+    matched = F.filter(
+        _phrase_array(phrases), lambda p: F.forall(p["words"], lambda w: F.array_contains(F.col("_words"), w))
+    )
+    return with_computed(with_words, _matched=matched).drop("_words")
 
 
 def mentions_tracked(messages: DataFrame, phrases: Sequence[str] = TRACKED_PHRASES) -> DataFrame:
     """The message rows (all columns) that mention any tracked phrase."""
-    return messages.where(F.col("text").isNotNull() & (F.size(_matched_phrases(F.col("text"), phrases)) > 0))
+    kept = _with_matched_phrases(messages.where(F.col("text").isNotNull()), phrases)
+    return kept.where(F.size("_matched") > 0).drop("_matched")
 
 
 def tracked_messages(messages: DataFrame, phrases: Sequence[str] = TRACKED_PHRASES) -> DataFrame:
@@ -135,7 +144,7 @@ def tracked_phrase_window_counts(
 ) -> DataFrame:
     """Messages mentioning each tracked phrase per sliding window on event time."""
     m = messages.where(F.col("text").isNotNull() & F.col("event_time").isNotNull())
-    hits = m.select("event_time", F.explode(_matched_phrases(F.col("text"), phrases)).alias("p"))
+    hits = _with_matched_phrases(m, phrases).select("event_time", F.explode("_matched").alias("p"))
     return _windowed_counts(hits.select("event_time", F.col("p.phrase").alias("phrase")), "event_time", "phrase", length, slide)
 
 

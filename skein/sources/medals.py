@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skein.functions.csv import csv_fields, field
-from skein.functions.parsing import null_if_in, zero_fraction_integer
+from skein.functions.parsing import with_computed, null_if_in, zero_fraction_integer
 
 MIN_FIELDS = 10
 MEDAL_COLUMNS = [
@@ -24,7 +24,7 @@ MEDAL_COLUMNS = [
 
 def parse_medals(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse raw medal lines into ``(medals, quarantine)``."""
-    split = lines.select("line_no", csv_fields("line").alias("f"))
+    split = with_computed(lines.select("line_no", "line"), f=csv_fields("line")).drop("line")
     f = F.col("f")
     ok = F.size(f) >= MIN_FIELDS
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skein.functions.csv import csv_fields, field
-from skein.functions.parsing import decimal_number, null_if_in, strict_integer, zero_fraction_integer
+from skein.functions.parsing import with_computed, decimal_number, null_if_in, strict_integer, zero_fraction_integer
 
 MIN_FIELDS = 11
 TEXT_FIELDS = {1: "pclass", 3: "name", 5: "embarked", 6: "home_dest", 7: "room", 8: "ticket", 9: "boat", 10: "sex"}
@@ -25,7 +25,7 @@ PASSENGER_COLUMNS = [
 
 def parse_passengers(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse raw passenger lines into ``(passengers, quarantine)``."""
-    split = lines.select("line_no", csv_fields("line").alias("f"))
+    split = with_computed(lines.select("line_no", "line"), f=csv_fields("line")).drop("line")
     f = F.col("f")
     passenger_id = strict_integer(field(f, 0), "bigint")
     ok = (F.size(f) >= MIN_FIELDS) & passenger_id.isNotNull()

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skein.functions.parsing import iso_utc_timestamp, strict_integer
+from skein.functions.parsing import iso_utc_timestamp, strict_integer, with_computed
 from skein.functions.text import tag_list
 
 # Typed post columns, in table order, with the XML attribute each comes from.
@@ -87,8 +87,10 @@ def parse_posts(lines: DataFrame, columns: Iterable[str] | None = None) -> tuple
         [T.StructField("_" + attr, T.StringType()) for _, attr, _ in fields]
         + [T.StructField(CORRUPT, T.StringType())]
     )
-    text = candidate_text(F.col("line"))
-    candidates = lines.select("line_no", text.alias("text")).where(F.col("text").startswith("<row"))
+    # Computed through a generator so the filters below stay above any
+    # repartition that spread the lines, instead of sinking into the scan.
+    stripped = with_computed(lines.select("line_no", "line"), text=candidate_text(F.col("line"))).drop("line")
+    candidates = stripped.where(F.col("text").startswith("<row"))
     parsed = candidates.select(
         "line_no",
         F.col("text").rlike(SINGLE_ROW_RE).alias("_single"),

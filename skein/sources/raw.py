@@ -3,6 +3,11 @@
 Each raw input is stored as Parquet exactly as the jobs receive it:
 ``post_dump``, ``passenger_file`` and ``medal_file`` as ``(line_no, line)``
 and ``tweet_feed`` as ``(seq, arrived_at, body)``.
+
+Parsing a line costs far more than reading it, so a scan that yields fewer
+partitions than the cluster has cores (a small file is one row group, one
+task) is spread round-robin over all cores before parsing.  A large input
+already arrives in many partitions and is left as it is.
 """
 
 from __future__ import annotations
@@ -16,6 +21,15 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """``df`` split over every core when its scan has fewer partitions than cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_raw(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
     """One raw table of the data set in ``base_dir``."""
-    return spark.read.parquet(table_path(base_dir, name))
+    df = spark.read.parquet(table_path(base_dir, name))
+    return spread_over_cores(df) if spread else df

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skein.functions.parsing import strict_integer
+from skein.functions.parsing import strict_integer, with_computed
 
 MESSAGE_COLUMNS = ["seq", "arrived_at", "id", "event_time", "text"]
 FEED_SCHEMA = T.StructType(
@@ -51,7 +51,7 @@ def parse_tweets(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     events = feed.where(~F.col("body").rlike(KEEP_ALIVE_RE))
     wrapped = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), T.ArrayType(_TOP_LEVEL), JSON_OPTIONS)
-    parsed = events.select("seq", "arrived_at", "body", wrapped.alias("_doc"))
+    parsed = with_computed(events.select("seq", "arrived_at", "body"), _doc=wrapped)
     doc = F.col("_doc")
     ok = doc.isNotNull() & (F.size(doc) == 1) & F.get(doc, 0).isNotNull()
     top = F.get(doc, 0)
