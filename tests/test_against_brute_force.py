@@ -53,3 +53,15 @@ def test_job_matches_brute_force(spark, data_root, data_set, module, name):
     base = f"{data_root}/{data_set}"
     expected = answers_for(base)[name]
     assert_same_rows(getattr(module, name)(spark, base), expected, ordered=name in ORDERED)
+
+
+@pytest.mark.parametrize("data_set", ["sf0.01", "odd"])
+def test_quarantines_match_brute_force(spark, data_root, data_set):
+    from tests_support import parsed
+
+    base = f"{data_root}/{data_set}"
+    p = parsed(base)
+    assert sorted(r.line_no for r in posts.post_quarantine(spark, base).collect()) == sorted(p["posts"][1])
+    assert sorted(r.line_no for r in passengers.passenger_quarantine(spark, base).collect()) == sorted(p["passengers"][1])
+    assert sorted(r.line_no for r in medals.medal_quarantine(spark, base).collect()) == sorted(p["medals"][1])
+    assert sorted(r.seq for r in hashtags.tweet_quarantine(spark, base).collect()) == sorted(p["tweets"][1])
