@@ -15,6 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 RAW_TABLES = ("post_dump", "passenger_file", "medal_file", "tweet_feed")
+# The raw layouts are fixed, so reads skip schema inference from file footers.
+LINE_SCHEMA = "line_no bigint, line string"
+RAW_SCHEMAS = {
+    "post_dump": LINE_SCHEMA,
+    "passenger_file": LINE_SCHEMA,
+    "medal_file": LINE_SCHEMA,
+    "tweet_feed": "seq bigint, arrived_at timestamp, body string",
+}
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -31,5 +39,5 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
 
 def read_raw(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
     """One raw table of the data set in ``base_dir``."""
-    df = spark.read.parquet(table_path(base_dir, name))
+    df = spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(base_dir, name))
     return spread_over_cores(df) if spread else df
