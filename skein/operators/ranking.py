@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skein.session import checkpoint_root
+from skein.session import job_folder
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -32,16 +32,18 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
 def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """Every row of ``df`` with its 1-based position in ``order``.
 
-    ``order`` must be a total order.  The sorted rows are checkpointed so the
-    partition numbers used for the offsets are fixed, then each row's rank is
-    its partition's offset plus its index inside the partition.  The offsets
-    table has one row per sort partition, a bound set by the shuffle
-    partition count, which is what makes broadcasting it safe.
+    ``order`` must be a total order.  The sorted rows, each tagged with its
+    sort partition and index inside it, are written once under the shared
+    checkpoint folder and read back, so the tags stay fixed however often
+    the result is read and survive the loss of an executor.  A row's rank is
+    its partition's offset plus its index.  The offsets table has one row per
+    sort partition, a bound set by the shuffle partition count, which is what
+    makes broadcasting it safe.
     """
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    sorted_rows = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    folder = job_folder(spark, "global-rank")
+    df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).write.parquet(folder)
+    sorted_rows = spark.read.parquet(folder)
     located = sorted_rows.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS)).withColumn(
         "_local", F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1)
     )

@@ -17,11 +17,21 @@ from the checkpoint neither loses nor repeats rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skein.operators.hashtags import TOP_K, WINDOW_LENGTH, WINDOW_SLIDE, extract_hashtags, hashtag_window_counts, rank_hashtags
+from skein.operators.hashtags import (
+    TOP_K,
+    WINDOW_LENGTH,
+    WINDOW_SLIDE,
+    extract_hashtags,
+    hashtag_window_counts,
+    mentions_tracked,
+    rank_hashtags,
+)
 from skein.sources.tweets import FEED_SCHEMA, MESSAGE_COLUMNS, parse_tweets
 
 DEFAULT_TRIGGER = {"processingTime": "1 second"}
@@ -51,9 +61,13 @@ def start_message_ingest(
     """Append each micro-batch's typed messages and quarantined bodies."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        messages, quarantine = parse_tweets(batch)
-        messages.write.mode("overwrite").parquet(_batch_folder(messages_dir, batch_id))
-        quarantine.write.mode("overwrite").parquet(_batch_folder(quarantine_dir, batch_id))
+        batch.persist()
+        try:
+            messages, quarantine = parse_tweets(batch)
+            messages.write.mode("overwrite").parquet(_batch_folder(messages_dir, batch_id))
+            quarantine.write.mode("overwrite").parquet(_batch_folder(quarantine_dir, batch_id))
+        finally:
+            batch.unpersist()
 
     return (
         feed.writeStream.foreachBatch(write_batch)
@@ -64,11 +78,28 @@ def start_message_ingest(
 
 
 def windowed_hashtag_counts(
-    feed: DataFrame, lateness: str = LATENESS, length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE
+    feed: DataFrame,
+    lateness: str = LATENESS,
+    length: str = WINDOW_LENGTH,
+    slide: str = WINDOW_SLIDE,
+    clock: str = "event",
+    phrases: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Streaming window counts: occurrences later than ``lateness`` behind the feed are dropped."""
-    messages = parse_tweets(feed)[0].where(F.col("event_time").isNotNull())
-    timed = messages.withWatermark("event_time", lateness)
+    """Streaming window counts: occurrences whose window has already closed are dropped.
+
+    ``clock="event"`` places an occurrence by its message's event time;
+    ``clock="arrival"`` by when the collector received it, which also counts
+    messages without an event time.  ``phrases`` keeps only messages that
+    mention one of them, as ``tracked_messages`` decides.
+    """
+    messages = parse_tweets(feed)[0]
+    if phrases:
+        messages = mentions_tracked(messages, phrases)
+    if clock == "arrival":
+        messages = messages.withColumn("event_time", F.col("arrived_at"))
+    elif clock != "event":
+        raise ValueError(f"clock must be 'event' or 'arrival', not {clock!r}")
+    timed = messages.where(F.col("event_time").isNotNull()).withWatermark("event_time", lateness)
     return hashtag_window_counts(extract_hashtags(timed), length, slide)
 
 
@@ -80,6 +111,8 @@ def start_trending(
     lateness: str = LATENESS,
     k: int = TOP_K,
     trigger: dict | None = None,
+    clock: str = "event",
+    phrases: Sequence[str] | None = None,
 ) -> StreamingQuery:
     """Publish each closed window's hashtag counts and its top ``k``.
 
@@ -87,7 +120,7 @@ def start_trending(
     the watermark passes the window's end, so ranking inside that batch ranks
     the whole window.
     """
-    counts = windowed_hashtag_counts(feed, lateness)
+    counts = windowed_hashtag_counts(feed, lateness, clock=clock, phrases=phrases)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

@@ -121,3 +121,19 @@ def test_message_ingest_stream_equals_batch_across_restarts(spark):
     streamed = read_batches(spark, f"{root}/messages", MESSAGE_COLUMNS)
     assert sorted(rows_of(streamed)) == sorted(rows_of(batch))
     assert sorted(r.seq for r in read_batches(spark, f"{root}/quarantine", ["seq"]).collect()) == [21]
+
+
+def test_trending_stream_on_arrival_clock_with_tracked_phrases(spark):
+    root = tempfile.mkdtemp(prefix="skein-arrival-")
+    # Made-up events: only the second mentions a tracked phrase.
+    chunk = [_event(1, 0, "plain #x"), _event(2, 5, "Apache Spark #y"), _event(3, 600, "analytics")]
+    _land(spark, f"{root}/landing", chunk, 0)
+    feed = read_feed_stream(spark, f"{root}/landing/*")
+    q = start_trending(feed, f"{root}/counts", f"{root}/top", f"{root}/ckpt", trigger=NOW,
+                       clock="arrival", phrases=("apache spark", "analytics"))
+    q.awaitTermination()
+    written = read_batches(spark, f"{root}/counts", COUNT_COLUMNS).collect()
+    assert {r.hashtag for r in written} == {"#y"}
+    arrived = T0 + dt.timedelta(seconds=6)
+    assert all(r.window_start <= arrived < r.window_end for r in written)
+    assert len(written) == 4
