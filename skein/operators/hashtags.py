@@ -30,33 +30,32 @@ TRACKED_PHRASES = ("hadoop", "big data", "apache spark", "apache flink", "data s
 # ---------------------------------------------------------------- tokens
 
 
-def _phrase_array(phrases: Sequence[str]) -> Column:
-    """The phrases as an array of (phrase, words) structs."""
-    return F.array(
-        *[
-            F.struct(F.lit(p).alias("phrase"), F.array(*[F.lit(w) for w in p.lower().split()]).alias("words"))
-            for p in phrases
-        ]
-    )
+def _phrase_conditions(words_col: Column, phrases: Sequence[str]) -> list[tuple[str, Column]]:
+    """For each phrase, the condition that all of its words occur among ``words_col``.
 
+    The phrase list is a small parameter, so it is unrolled into plain
+    ``array_contains`` tests, which stay inside generated code.
+    """
+    conds = []
+    for p in phrases:
+        cond = F.lit(True)
+        for w in p.lower().split():
+            cond = cond & F.array_contains(words_col, w)
+        conds.append((p, cond))
+    return conds
 
-def _with_matched_phrases(messages: DataFrame, phrases: Sequence[str]) -> DataFrame:
-    """Add ``_matched``: the phrases all of whose words occur among the words of the text.
 
-    The words are computed once per message and then probed for every
-    phrase word, rather than re-tokenising the text for each probe.
-    """
-    with_words = with_computed(messages, _words=words(F.col("text")))
-    matched = F.filter(
-        _phrase_array(phrases), lambda p: F.forall(p["words"], lambda w: F.array_contains(F.col("_words"), w))
-    )
-    return with_computed(with_words, _matched=matched).drop("_words")
+def _with_words(messages: DataFrame) -> DataFrame:
+    """Add ``_words``, the text's words, computed once per message."""
+    return with_computed(messages.where(F.col("text").isNotNull()), _words=words(F.col("text")))
 
 
 def mentions_tracked(messages: DataFrame, phrases: Sequence[str] = TRACKED_PHRASES) -> DataFrame:
     """The message rows (all columns) that mention any tracked phrase."""
-    kept = _with_matched_phrases(messages.where(F.col("text").isNotNull()), phrases)
-    return kept.where(F.size("_matched") > 0).drop("_matched")
+    any_phrase = F.lit(False)
+    for _, cond in _phrase_conditions(F.col("_words"), phrases):
+        any_phrase = any_phrase | cond
+    return _with_words(messages).where(any_phrase).drop("_words")
 
 
 def tracked_messages(messages: DataFrame, phrases: Sequence[str] = TRACKED_PHRASES) -> DataFrame:
@@ -143,9 +142,12 @@ def tracked_phrase_window_counts(
     length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE,
 ) -> DataFrame:
     """Messages mentioning each tracked phrase per sliding window on event time."""
-    m = messages.where(F.col("text").isNotNull() & F.col("event_time").isNotNull())
-    hits = _with_matched_phrases(m, phrases).select("event_time", F.explode("_matched").alias("p"))
-    return _windowed_counts(hits.select("event_time", F.col("p.phrase").alias("phrase")), "event_time", "phrase", length, slide)
+    m = _with_words(messages.where(F.col("event_time").isNotNull()))
+    matched = F.array_compact(
+        F.array(*[F.when(cond, F.lit(p)) for p, cond in _phrase_conditions(F.col("_words"), phrases)])
+    )
+    hits = m.select("event_time", F.explode(matched).alias("phrase"))
+    return _windowed_counts(hits, "event_time", "phrase", length, slide)
 
 
 def normalized_hashtag_window_counts(

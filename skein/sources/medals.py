@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from skein.functions.csv import csv_fields, field
 from skein.functions.parsing import with_computed, null_if_in, zero_fraction_integer
+from skein.sources.raw import read_text_lines
 
 MIN_FIELDS = 10
 MEDAL_COLUMNS = [
@@ -46,3 +47,8 @@ def parse_medals(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def medals(lines: DataFrame) -> DataFrame:
     return parse_medals(lines)[0]
+
+
+def read_medals(spark, path: str) -> DataFrame:
+    """The typed medal rows of CSV files at ``path``."""
+    return parse_medals(read_text_lines(spark, path))[0]

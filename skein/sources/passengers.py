@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from skein.functions.csv import csv_fields, field
 from skein.functions.parsing import with_computed, decimal_number, null_if_in, strict_integer, zero_fraction_integer
+from skein.sources.raw import read_text_lines
 
 MIN_FIELDS = 11
 TEXT_FIELDS = {1: "pclass", 3: "name", 5: "embarked", 6: "home_dest", 7: "room", 8: "ticket", 9: "boat", 10: "sex"}
@@ -53,3 +54,8 @@ def parse_passengers(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def passengers(lines: DataFrame) -> DataFrame:
     return parse_passengers(lines)[0]
+
+
+def read_passengers(spark, path: str) -> DataFrame:
+    """The typed passengers of CSV files at ``path``; a header line is quarantined."""
+    return parse_passengers(read_text_lines(spark, path))[0]

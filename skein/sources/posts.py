@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from skein.functions.parsing import iso_utc_timestamp, strict_integer, with_computed
 from skein.functions.text import tag_list
+from skein.sources.raw import read_text_lines
 
 # Typed post columns, in table order, with the XML attribute each comes from.
 POST_FIELDS: list[tuple[str, str, str]] = [
@@ -115,3 +116,8 @@ def posts(lines: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
 def questions(posts_df: DataFrame) -> DataFrame:
     """Posts of type 1, the questions."""
     return posts_df.where(F.col("post_type_id") == 1)
+
+
+def read_posts(spark, path: str, columns: Iterable[str] | None = None) -> DataFrame:
+    """The typed posts of XML dump files at ``path`` (one ``<row/>`` per line)."""
+    return parse_posts(read_text_lines(spark, path), columns)[0]

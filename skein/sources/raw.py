@@ -13,6 +13,7 @@ already arrives in many partitions and is left as it is.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RAW_TABLES = ("post_dump", "passenger_file", "medal_file", "tweet_feed")
 # The raw layouts are fixed, so reads skip schema inference from file footers.
@@ -41,3 +42,13 @@ def read_raw(spark: SparkSession, base_dir: str, name: str, spread: bool = True)
     """One raw table of the data set in ``base_dir``."""
     df = spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(base_dir, name))
     return spread_over_cores(df) if spread else df
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as ``(line_no, line)``, for dumps and lists kept as plain files.
+
+    Spark's text reader splits large files across tasks and knows no line
+    numbers, so ``line_no`` here is a unique key that grows along each file,
+    not the line's position.
+    """
+    return spread_over_cores(spark.read.text(path).select(F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line")))
