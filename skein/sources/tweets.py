@@ -60,7 +60,9 @@ def parse_tweets(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
         "seq",
         "arrived_at",
         strict_integer(top["id"], "bigint").alias("id"),
-        F.timestamp_millis(millis).alias("event_time"),
+        # Milliseconds to microseconds with an overflow check: an absurd value
+        # becomes NULL instead of failing the job.
+        F.timestamp_micros(F.try_multiply(millis, F.lit(1000))).alias("event_time"),
         top["text"].alias("text"),
     )
     quarantine = parsed.where(~ok).select("seq", "arrived_at", "body")

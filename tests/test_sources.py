@@ -16,9 +16,9 @@ def _lines(spark, lines):
 
 
 def test_post_lines(spark):
-    # Made-up dump lines for the test.
+    # Made-up dump lines for the test; the first starts with a byte-order mark.
     lines = [
-        '﻿<?xml version="1.0" encoding="utf-8"?>',
+        '\ufeff<?xml version="1.0" encoding="utf-8"?>',
         "<posts>",
         '  <row Id="1" PostTypeId="1" CreationDate="2015-01-10T08:00:00.000" Score="7" '
         'Title="a &amp; b &lt;c&gt; &quot;q&quot;&#xA;x" Tags="&lt;hadoop&gt;&lt;c++&gt;" AnswerCount="2" />',
@@ -107,6 +107,7 @@ def test_feed_bodies(spark):
         '{"id":16,"timestamp_ms":"soon"}',
         "[1,2]",
         '{"id":17,"text":NaN}',
+        '{"id":18,"text":"far future","timestamp_ms":"99999999999999999"}',
     ]
     feed = spark.createDataFrame(
         [(i, dt.datetime(2026, 3, 1, 0, 0, i), b) for i, b in enumerate(bodies, start=1)],
@@ -114,7 +115,8 @@ def test_feed_bodies(spark):
     )
     messages, quarantine = parse_tweets(feed)
     got = {r.seq: r for r in messages.collect()}
-    assert sorted(got) == [1, 2, 5, 9]
+    assert sorted(got) == [1, 2, 5, 9, 12]
+    assert got[12].event_time is None and got[12].id == 18
     assert got[1].id == 10 and got[1].text == "hi #A" and got[1].event_time == dt.datetime(2026, 3, 1)
     assert got[2].event_time == dt.datetime(2026, 3, 1, 0, 0, 1)
     assert got[5].id is None and got[5].event_time is None and got[5].text is None
