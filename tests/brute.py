@@ -70,7 +70,7 @@ def parse_posts(rows):
     posts, bad = [], []
     for r in rows:
         text = r["line"]
-        if text.startswith("﻿"):
+        if text.startswith("\ufeff"):  # byte-order mark
             text = text[1:]
         text = text.strip(" \t")
         if not text.startswith("<row"):
