@@ -256,8 +256,36 @@ def _pair_stats(asking: DataFrame, answers: DataFrame, *group: str) -> DataFrame
 
 
 def avg_hours_to_accepted_answer(posts: DataFrame) -> DataFrame:
-    """Pairs of a post and its accepted answer, and their mean creation gap in hours."""
-    return _pair_stats(_asking_side(posts), _answer_side(posts))
+    """Pairs of a post and its accepted answer, and their mean creation gap in hours.
+
+    Without any grouping the two sides need no join: every post emits one
+    record keyed by the id it accepts (as an asking post) and one keyed by its
+    own id (as a possible answer), and a single partial aggregation per key
+    yields both sides' counts and sums.  One scan, no join, and a hot key is
+    reduced on every partition before the shuffle.
+    """
+    ms = F.unix_millis(F.col("creation_date")).cast("decimal(20,0)")
+    records = posts.where(F.col("creation_date").isNotNull()).select(
+        F.inline(
+            F.array(
+                F.struct(F.col("accepted_answer_id").alias("key"), F.lit(True).alias("asking"), ms.alias("ms")),
+                F.struct(F.col("id").alias("key"), F.lit(False).alias("asking"), ms.alias("ms")),
+            )
+        )
+    ).where(F.col("key").isNotNull())
+    asking = F.col("asking")
+    per_key = records.groupBy("key").agg(
+        F.count_if(asking).alias("p_n"),
+        F.sum(F.when(asking, F.col("ms"))).alias("p_ms"),
+        F.count_if(~asking).alias("a_n"),
+        F.sum(F.when(~asking, F.col("ms"))).alias("a_ms"),
+    )
+    paired = per_key.where((F.col("p_n") > 0) & (F.col("a_n") > 0))
+    pairs = F.col("p_n") * F.col("a_n")
+    gap_ms = F.col("p_n") * F.col("a_ms") - F.col("a_n") * F.col("p_ms")
+    agg = paired.agg(F.sum(pairs).cast("bigint").alias("n"), F.sum(gap_ms).alias("_gap_ms"))
+    avg_hours = (F.try_divide(F.col("_gap_ms"), F.col("n")).cast("double") / MS_PER_HOUR).alias("avg_hours")
+    return agg.select(F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), avg_hours)
 
 
 def avg_hours_to_accepted_answer_by_month(posts: DataFrame) -> DataFrame:
