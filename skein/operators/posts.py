@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skein.functions.parsing import millis_between, utc_month
@@ -219,36 +219,59 @@ def tagged_count_in_year(posts: DataFrame, tags: Sequence[str] = ("nosql", "bigd
 # ---------------------------------------------------------------- accepted answers
 #
 # A pair is an asking post p and a post a with a.id = p.accepted_answer_id.
-# Instead of joining row to row, both sides are first reduced to one row per
-# id (count and exact sum of creation milliseconds): for a key with P asking
-# rows and A answer rows, the pairs number P*A and their gaps sum to
-# P*sum(a) - A*sum(p).  A hot key (say, -1 on a third of the questions)
-# becomes a single row before the join, and the sums stay exact as decimals.
+# No job joins row to row.  Every post emits an "asking" record keyed by the
+# id it accepts and an "answer" record keyed by its own id; one partial
+# aggregation per key then gives, for P asking rows and A answer rows, P*A
+# pairs whose gaps sum to P*sum(a) - A*sum(p).  A hot key (say, -1 on a third
+# of the questions) is reduced on every partition before any shuffle, sums
+# stay exact as decimals, and the dump is parsed once.
 
 
-def _millis_sum(ts: str) -> Column:
-    return F.sum(F.unix_millis(F.col(ts)).cast("decimal(20,0)"))
+_PAIR_RECORD = "struct<key:bigint,g:string,asking:boolean,ms:decimal(20,0)>"
 
 
-def _answer_side(posts: DataFrame) -> DataFrame:
-    a = posts.where(F.col("id").isNotNull() & F.col("creation_date").isNotNull())
-    return a.groupBy(F.col("id").alias("key")).agg(
-        F.count(F.lit(1)).alias("a_n"), _millis_sum("creation_date").alias("a_ms")
+def _millis(ts: str) -> Column:
+    return F.unix_millis(F.col(ts)).cast("decimal(20,0)")
+
+
+def _pair_records(posts: DataFrame, groups: Column | None) -> DataFrame:
+    """Asking and answer records ``(key, g, asking, ms)``; answer records have a null ``g``.
+
+    ``groups`` is an array of the asking post's group values (its month, its
+    tags); an asking post yields one record per value.
+    """
+    ms = _millis("creation_date")
+    answer = F.struct(
+        F.col("id").alias("key"), F.lit(None).cast("string").alias("g"), F.lit(False).alias("asking"), ms.alias("ms")
+    )
+    if groups is None:
+        groups = F.array(F.lit(None).cast("string"))
+    asking = F.transform(
+        groups,
+        lambda g: F.struct(F.col("accepted_answer_id").alias("key"), g.alias("g"), F.lit(True).alias("asking"), ms.alias("ms")),
+    )
+    # Null tags give no asking record but must keep the answer record.
+    no_asking = F.array().cast(f"array<{_PAIR_RECORD}>")
+    records = posts.where(F.col("creation_date").isNotNull()).select(
+        F.inline(F.concat(F.coalesce(asking, no_asking), F.array(answer)))
     )
+    return records.where(F.col("key").isNotNull())
 
 
-def _asking_side(posts: DataFrame, *group: Column) -> DataFrame:
-    p = posts.where(F.col("accepted_answer_id").isNotNull() & F.col("creation_date").isNotNull())
-    return p.groupBy(F.col("accepted_answer_id").alias("key"), *group).agg(
-        F.count(F.lit(1)).alias("p_n"), _millis_sum("creation_date").alias("p_ms")
+def _per_key(records: DataFrame, *keys: str) -> DataFrame:
+    asking = F.col("asking")
+    return records.groupBy(*keys).agg(
+        F.count_if(asking).alias("p_n"),
+        F.sum(F.when(asking, F.col("ms"))).alias("p_ms"),
+        F.count_if(~asking).alias("a_n"),
+        F.sum(F.when(~asking, F.col("ms"))).alias("a_ms"),
     )
 
 
-def _pair_stats(asking: DataFrame, answers: DataFrame, *group: str) -> DataFrame:
-    joined = asking.join(answers, "key")
+def _pair_summary(paired: DataFrame, *group: str) -> DataFrame:
     pairs = F.col("p_n") * F.col("a_n")
     gap_ms = F.col("p_n") * F.col("a_ms") - F.col("a_n") * F.col("p_ms")
-    agg = (joined.groupBy(*group) if group else joined).agg(
+    agg = (paired.groupBy(*group) if group else paired).agg(
         F.sum(pairs).cast("bigint").alias("n"), F.sum(gap_ms).alias("_gap_ms")
     )
     avg_hours = (F.try_divide(F.col("_gap_ms"), F.col("n")).cast("double") / MS_PER_HOUR).alias("avg_hours")
@@ -258,47 +281,41 @@ def _pair_stats(asking: DataFrame, answers: DataFrame, *group: str) -> DataFrame
 def avg_hours_to_accepted_answer(posts: DataFrame) -> DataFrame:
     """Pairs of a post and its accepted answer, and their mean creation gap in hours.
 
-    Without any grouping the two sides need no join: every post emits one
-    record keyed by the id it accepts (as an asking post) and one keyed by its
-    own id (as a possible answer), and a single partial aggregation per key
-    yields both sides' counts and sums.  One scan, no join, and a hot key is
-    reduced on every partition before the shuffle.
+    With no grouping both sides meet in the same per-key row, so there is no
+    join at all: one scan and one keyed aggregation.
     """
-    ms = F.unix_millis(F.col("creation_date")).cast("decimal(20,0)")
-    records = posts.where(F.col("creation_date").isNotNull()).select(
-        F.inline(
-            F.array(
-                F.struct(F.col("accepted_answer_id").alias("key"), F.lit(True).alias("asking"), ms.alias("ms")),
-                F.struct(F.col("id").alias("key"), F.lit(False).alias("asking"), ms.alias("ms")),
-            )
-        )
-    ).where(F.col("key").isNotNull())
-    asking = F.col("asking")
-    per_key = records.groupBy("key").agg(
-        F.count_if(asking).alias("p_n"),
-        F.sum(F.when(asking, F.col("ms"))).alias("p_ms"),
-        F.count_if(~asking).alias("a_n"),
-        F.sum(F.when(~asking, F.col("ms"))).alias("a_ms"),
+    per_key = _per_key(_pair_records(posts, None), "key")
+    return _pair_summary(per_key.where((F.col("p_n") > 0) & (F.col("a_n") > 0)))
+
+
+def _grouped_pairs(posts: DataFrame, groups: Column, name: str) -> DataFrame:
+    """Mean gap per group of the asking post, from one parse and no join.
+
+    One keyed aggregation over ``(key, g)`` yields the asking side per group
+    (rows with a group) and the answer side (the row with a null group).  A
+    window partitioned by ``key`` then carries each key's answer totals onto
+    its asking rows.  The window sees aggregated rows only, one per key and
+    group, so even a hot key brings no more rows than it has groups.
+    """
+    per_key = _per_key(_pair_records(posts, groups), "key", "g")
+    by_key = Window.partitionBy("key")
+    paired = (
+        per_key.withColumn("a_n", F.sum("a_n").over(by_key))
+        .withColumn("a_ms", F.sum("a_ms").over(by_key))
+        .where((F.col("p_n") > 0) & (F.col("a_n") > 0))
+        .withColumnRenamed("g", name)
     )
-    paired = per_key.where((F.col("p_n") > 0) & (F.col("a_n") > 0))
-    pairs = F.col("p_n") * F.col("a_n")
-    gap_ms = F.col("p_n") * F.col("a_ms") - F.col("a_n") * F.col("p_ms")
-    agg = paired.agg(F.sum(pairs).cast("bigint").alias("n"), F.sum(gap_ms).alias("_gap_ms"))
-    avg_hours = (F.try_divide(F.col("_gap_ms"), F.col("n")).cast("double") / MS_PER_HOUR).alias("avg_hours")
-    return agg.select(F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), avg_hours)
+    return _pair_summary(paired, name)
 
 
 def avg_hours_to_accepted_answer_by_month(posts: DataFrame) -> DataFrame:
     """The mean gap to the accepted answer per month the asking post was created."""
-    asking = _asking_side(posts, utc_month("creation_date").alias("month"))
-    return _pair_stats(asking, _answer_side(posts), "month")
+    return _grouped_pairs(posts, F.array(utc_month("creation_date")), "month")
 
 
 def avg_hours_to_accepted_answer_by_tag(posts: DataFrame) -> DataFrame:
     """The mean gap to the accepted answer per tag of the asking post."""
-    p = posts.select("accepted_answer_id", "creation_date", F.explode("tags").alias("tag"))
-    asking = _asking_side(p, F.col("tag"))
-    return _pair_stats(asking, _answer_side(posts), "tag")
+    return _grouped_pairs(posts, F.col("tags"), "tag")
 
 
 # ---------------------------------------------------------------- validation
