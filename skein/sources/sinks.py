@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 def write_table(
     df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite", partition_by: Sequence[str] = ()
 ) -> str:
-    """Write ``df`` with one task per partition, never through the driver."""
+    """Write ``df`` with one task per partition, never through the Spark driver."""
     writer = df.write.format(fmt).mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
