@@ -173,3 +173,20 @@ def repeated_deliveries(messages: DataFrame) -> DataFrame:
         F.col("last.seq").alias("last_seq"),
         (F.unix_millis(F.col("last.arrived_at")) - F.unix_millis(F.col("first.arrived_at"))).alias("delay_ms"),
     )
+
+
+def feed_lateness_by_hour(messages: DataFrame, allowance_ms: int = 120_000) -> DataFrame:
+    """Per hour of event time: messages, how many arrived later than the allowance, and the worst delay.
+
+    The trending stream drops occurrences for windows already published, so
+    this profile shows how much of each hour a given lateness allowance
+    would keep.  Messages without an event time are left out.
+    """
+    timed = messages.where(F.col("event_time").isNotNull())
+    delay = F.unix_millis(F.col("arrived_at")) - F.unix_millis(F.col("event_time"))
+    hourly = timed.groupBy(F.date_trunc("hour", F.col("event_time")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(delay > allowance_ms).alias("late"),
+        F.max(delay).alias("max_delay_ms"),
+    )
+    return hourly.withColumn("late_share", F.col("late") / F.col("messages"))

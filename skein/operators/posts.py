@@ -336,3 +336,23 @@ def answer_count_mismatches(posts: DataFrame) -> DataFrame:
     joined = q.join(present, "id", "left").withColumn("present", F.coalesce(F.col("present"), F.lit(0)))
     differs = F.col("answer_count").isNull() | (F.col("answer_count").cast("bigint") != F.col("present"))
     return joined.where(differs).select("line_no", "id", "answer_count", "present")
+
+
+# ---------------------------------------------------------------- owners
+
+
+def posts_per_owner(posts: DataFrame) -> DataFrame:
+    """Posts, questions and answers per owner, with the owner's share of all posts.
+
+    Shows how concentrated activity is: a single account can hold a large
+    share of a dump.  Posts without an owner id form one group of their own.
+    The total is a scalar subquery over the per-owner counts, so Spark can
+    reuse their shuffle instead of reading the posts again.
+    """
+    per_owner = posts.groupBy("owner_user_id").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.count_if(F.col("post_type_id") == 1).alias("questions"),
+        F.count_if(F.col("post_type_id") == 2).alias("answers"),
+    )
+    total = per_owner.agg(F.sum("posts")).scalar()
+    return per_owner.withColumn("share", F.col("posts") / total)

@@ -66,3 +66,7 @@ def normalized_hashtag_window_counts(spark, base_dir):
 
 def repeated_deliveries(spark, base_dir):
     return ops.repeated_deliveries(load_messages(spark, base_dir))
+
+
+def feed_lateness_by_hour(spark, base_dir):
+    return ops.feed_lateness_by_hour(load_messages(spark, base_dir))

@@ -143,3 +143,7 @@ def answer_count_mismatches(spark, base_dir):
 
 def upsert_posts(spark, base_dir):
     return latest_versions(load_posts(spark, base_dir))
+
+
+def posts_per_owner(spark, base_dir):
+    return ops.posts_per_owner(load_posts(spark, base_dir, ("owner_user_id", "post_type_id")))

@@ -297,6 +297,13 @@ def post_answers(posts):
         if p["id"] not in latest or key > latest[p["id"]][0]:
             latest[p["id"]] = (key, p)
     a["upsert_posts"] = [tuple(p.values()) for _, p in latest.values()]
+    owners = defaultdict(lambda: [0, 0, 0])
+    for p in posts:
+        o = owners[p["owner_user_id"]]
+        o[0] += 1
+        o[1] += p["post_type_id"] == 1
+        o[2] += p["post_type_id"] == 2
+    a["posts_per_owner"] = [(k, n, q, an, n / len(posts)) for k, (n, q, an) in owners.items()]
     return a
 
 
@@ -522,6 +529,15 @@ def feed_answers(msgs):
     for m in msgs:
         if m["id"] is not None:
             by_id[m["id"]].append(m)
+    hours = defaultdict(list)
+    for m in msgs:
+        if m["event_time"] is not None:
+            hours[m["event_time"].replace(minute=0, second=0, microsecond=0)].append(
+                millis(m["arrived_at"]) - millis(m["event_time"])
+            )
+    a["feed_lateness_by_hour"] = [
+        (h, len(d), sum(x > 120_000 for x in d), max(d), sum(x > 120_000 for x in d) / len(d)) for h, d in hours.items()
+    ]
     a["repeated_deliveries"] = []
     for i, v in by_id.items():
         if len(v) > 1:

@@ -21,7 +21,7 @@ POST_JOBS = [
     "tag_counts", "tagged_questions_by_score", "tagged_questions_in_range", "tagged_count_in_year",
     "avg_hours_to_accepted_answer", "avg_hours_to_accepted_answer_by_month", "avg_hours_to_accepted_answer_by_tag",
     "questions_per_month_by_tag", "unanswered_by_tag", "dangling_accepted_answers", "answer_count_mismatches",
-    "upsert_posts",
+    "upsert_posts", "posts_per_owner",
 ]
 PASSENGER_JOBS = [
     "avg_age_by_survival", "sex_age_bands", "survivor_sex_age_bands", "embarkation_counts", "survivors_by_class",
@@ -38,6 +38,7 @@ FEED_JOBS = [
     "tracked_messages", "extract_hashtags", "hashtag_window_counts", "top_hashtags_per_window",
     "trending_tracked_hashtags", "trending_hashtags_by_arrival", "hashtag_totals", "tracked_phrase_window_counts",
     "trending_hashtags_deduplicated", "normalized_hashtag_window_counts", "repeated_deliveries",
+    "feed_lateness_by_hour",
 ]
 CASES = (
     [(posts, n) for n in POST_JOBS]
