@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 # One field: either a quoted run ending at a comma or the end of the line, or
 # any run of non-comma characters.  Each match starts at the line's start or
 # just after a comma.
-FIELD_RE = r'(?:^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
-QUOTED_RE = r'^"(.*)"$'
+FIELD_RE = r'(?:^|,)("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
+QUOTED_RE = r'(?s)^"(.*)"\z'
 
 
 def csv_fields(line: Column | str) -> Column:

@@ -10,14 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z, the very end of the text: $ would also accept a trailing
+# line terminator.
 # A whole integer, optionally signed, with nothing around it.
-INTEGER_RE = r"^[+-]?[0-9]+$"
+INTEGER_RE = r"^[+-]?[0-9]+\z"
 # A whole integer that may carry a zero fraction, such as 23.0 or 1.00.
-ZERO_FRACTION_RE = r"^([+-]?[0-9]+)(\.0+)?$"
+ZERO_FRACTION_RE = r"^([+-]?[0-9]+)(\.0+)?\z"
 # A plain decimal number such as 20.5, 0.1667, 7 or .5 (no exponent, no NaN).
-DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # An ISO local date-time with an optional fraction of a second.
-ISO_LOCAL_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
+ISO_LOCAL_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -12,8 +12,8 @@ WITH split AS (
   SELECT line_no,
          list_transform(
            regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
-           lambda x: CASE WHEN regexp_full_match(x, '"(.*)"')
-                          THEN replace(regexp_extract(x, '^"(.*)"$', 1), '""', '"') ELSE x END) AS f
+           lambda x: CASE WHEN regexp_full_match(x, '(?s)"(.*)"')
+                          THEN replace(regexp_extract(x, '(?s)^"(.*)"$', 1), '""', '"') ELSE x END) AS f
   FROM medal_file
 ),
 medals AS (

@@ -52,7 +52,7 @@ XML_OPTIONS = {
 # "/>" or ">" ... "</row>".  from_xml checks names, quoting and entities but
 # stops reading after the first element, so trailing content is caught here.
 SINGLE_ROW_RE = (
-    r"(?s)^<row(?:\s+[^\s=<>/\"']+\s*=\s*(?:\"[^\"]*\"|'[^']*'))*\s*(?:/>|>.*</row\s*>)$"
+    r"(?s)^<row(?:\s+[^\s=<>/\"']+\s*=\s*(?:\"[^\"]*\"|'[^']*'))*\s*(?:/>|>.*</row\s*>)\z"
 )
 
 

@@ -16,10 +16,10 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import regex
 
-INT = re.compile(r"^[+-]?[0-9]+$")
-NUM0 = re.compile(r"^([+-]?[0-9]+)(\.0+)?$")
-DEC = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
-ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d{1,9})?$")
+INT = re.compile(r"^[+-]?[0-9]+\Z")
+NUM0 = re.compile(r"^([+-]?[0-9]+)(\.0+)?\Z")
+DEC = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\Z")
+ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d{1,9})?\Z")
 EPOCH = dt.datetime(1970, 1, 1)
 
 

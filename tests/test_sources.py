@@ -122,3 +122,13 @@ def test_feed_bodies(spark):
     assert got[5].id is None and got[5].event_time is None and got[5].text is None
     assert got[9].event_time is None and got[9].id == 16
     assert sorted(r.seq for r in quarantine.collect()) == [6, 7, 8, 10, 11]
+
+
+def test_line_terminators_inside_values(spark):
+    # Made-up lines: U+0085 and U+2028 are line terminators to some regex engines.
+    medals, _ = parse_medals(_lines(spark, ['"A\u0085B",20,"C ",2012,x,S,1,0,0,1']))
+    row = medals.first()
+    assert row.athlete == "A\u0085B" and row.country == "C "
+    posts, _ = parse_posts(_lines(spark, ['<row Id="1" PostTypeId="1" Score="5&#xA;" ViewCount="7" />']))
+    got = posts.first()
+    assert got.score is None and got.view_count == 7
