@@ -190,3 +190,30 @@ def feed_lateness_by_hour(messages: DataFrame, allowance_ms: int = 120_000) -> D
         F.max(delay).alias("max_delay_ms"),
     )
     return hourly.withColumn("late_share", F.col("late") / F.col("messages"))
+
+
+def hashtag_bursts(
+    counts: DataFrame, factor: float = 3.0, min_count: int = 5, history_seconds: int = 3600, slide_seconds: int = 30
+) -> DataFrame:
+    """Windows in which a hashtag's count is at least ``factor`` times its mean over the preceding hour.
+
+    ``counts`` are window counts (``window_start, window_end, hashtag, n``).
+    The baseline is the mean count per window over the windows that start
+    in the ``history_seconds`` before this one, missing windows counting as
+    0.  A burst also needs at least ``min_count`` occurrences.  The window
+    function is partitioned by hashtag and sees one row per window in which
+    the hashtag occurs, a number bounded by the time span, not by the volume
+    of the feed.
+    """
+    start_s = F.unix_seconds(F.col("window_start"))
+    history = (
+        Window.partitionBy("hashtag").orderBy(start_s).rangeBetween(-history_seconds, -slide_seconds)
+    )
+    windows_in_history = history_seconds // slide_seconds
+    with_base = counts.withColumn(
+        "baseline", F.coalesce(F.sum("n").over(history), F.lit(0)) / F.lit(float(windows_in_history))
+    )
+    bursts = with_base.where(
+        (F.col("n") >= min_count) & (F.col("n") >= F.lit(factor) * F.col("baseline"))
+    )
+    return bursts.select("window_start", "window_end", "hashtag", "n", "baseline")

@@ -84,3 +84,8 @@ def repeated_deliveries(spark, base_dir):
 def feed_lateness_by_hour(spark, base_dir):
     """Per hour of event time: messages, how many arrived later than the allowance, and the worst delay."""
     return ops.feed_lateness_by_hour(load_messages(spark, base_dir))
+
+
+def hashtag_bursts(spark, base_dir):
+    """Windows in which a hashtag's count is at least three times its mean over the preceding hour."""
+    return ops.hashtag_bursts(ops.hashtag_window_counts(ops.extract_hashtags(load_messages(spark, base_dir))))

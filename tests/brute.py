@@ -538,6 +538,19 @@ def feed_answers(msgs):
     a["feed_lateness_by_hour"] = [
         (h, len(d), sum(x > 120_000 for x in d), max(d), sum(x > 120_000 for x in d) / len(d)) for h, d in hours.items()
     ]
+    by_tag = defaultdict(dict)
+    for s_, e_, h, n in counts:
+        by_tag[h][s_] = (e_, n)
+    bursts = []
+    for h, series in by_tag.items():
+        for s_, (e_, n) in series.items():
+            prior = sum(
+                m for t, (_, m) in series.items() if s_ - dt.timedelta(seconds=3600) <= t <= s_ - dt.timedelta(seconds=30)
+            )
+            base = prior / 120
+            if n >= 5 and n >= 3 * base:
+                bursts.append((s_, e_, h, n, base))
+    a["hashtag_bursts"] = bursts
     a["repeated_deliveries"] = []
     for i, v in by_id.items():
         if len(v) > 1:

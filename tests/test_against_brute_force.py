@@ -38,7 +38,7 @@ FEED_JOBS = [
     "tracked_messages", "extract_hashtags", "hashtag_window_counts", "top_hashtags_per_window",
     "trending_tracked_hashtags", "trending_hashtags_by_arrival", "hashtag_totals", "tracked_phrase_window_counts",
     "trending_hashtags_deduplicated", "normalized_hashtag_window_counts", "repeated_deliveries",
-    "feed_lateness_by_hour",
+    "feed_lateness_by_hour", "hashtag_bursts",
 ]
 CASES = (
     [(posts, n) for n in POST_JOBS]
