@@ -52,3 +52,18 @@ def test_ingest_writes_tables_that_read_back(spark, data_root):
     report = os.path.join(out, "report")
     write_report(read_typed(spark, out, "passengers"), report)
     assert spark.read.parquet(report).count() == read_typed(spark, out, "passengers").count()
+
+
+def test_views_answer_sql_with_the_ingest_rows(spark, data_root):
+    from skein.plans import catalog, hashtags, medals, passengers, posts
+
+    base = f"{data_root}/sf0.001"
+    report = catalog.register_views(spark, base)
+    assert [r.view for r in report.select("view").distinct().orderBy("view").collect()] == [
+        "medals", "passengers", "posts", "tweets"
+    ]
+    tags = {(r.column_name, r.data_type) for r in report.where("view = 'posts'").collect()}
+    assert ("tags", "array<string>") in tags and ("creation_date", "timestamp") in tags
+    for view, job in (("posts", posts.ingest_posts), ("passengers", passengers.ingest_passengers),
+                      ("medals", medals.ingest_medals), ("tweets", hashtags.ingest_tweets)):
+        assert sorted(rows_of(spark.sql(f"SELECT * FROM {view}"))) == sorted(rows_of(job(spark, base)))
