@@ -346,8 +346,8 @@ def posts_per_owner(posts: DataFrame) -> DataFrame:
 
     Shows how concentrated activity is: a single account can hold a large
     share of a dump.  Posts without an owner id form one group of their own.
-    The total is a scalar subquery over the per-owner counts, so Spark can
-    reuse their shuffle instead of reading the posts again.
+    The total is a scalar subquery over the per-owner counts: one small
+    aggregate evaluated once, with no join or cross product.
     """
     per_owner = posts.groupBy("owner_user_id").agg(
         F.count(F.lit(1)).alias("posts"),
