@@ -3,7 +3,7 @@
     python -m skein list
     python -m skein run JOB DATA_DIR [--out PATH] [--format parquet]
     python -m skein ingest DATA_DIR OUT_DIR
-    python -m skein trending LANDING_DIR OUT_DIR CHECKPOINT_DIR [--clock event|arrival] [--phrase P ...]
+    python -m skein trending LANDING_DIR OUT_DIR CHECKPOINT_DIR [--clock event|arrival] [--phrase P ...] [--deduplicate]
     python -m skein ingest-stream LANDING_DIR OUT_DIR CHECKPOINT_DIR
 
 The two continuous jobs read the feed files the collector lands in
@@ -46,6 +46,7 @@ def main(argv: list[str] | None = None) -> None:
         if name == "trending":
             stream.add_argument("--clock", choices=("event", "arrival"), default="event")
             stream.add_argument("--phrase", action="append", dest="phrases")
+            stream.add_argument("--deduplicate", action="store_true")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -61,7 +62,7 @@ def main(argv: list[str] | None = None) -> None:
         feed = read_feed_stream(spark, args.landing_dir)
         start_trending(
             feed, f"{args.out_dir}/counts", f"{args.out_dir}/top", args.checkpoint_dir,
-            clock=args.clock, phrases=args.phrases,
+            clock=args.clock, phrases=args.phrases, deduplicate=args.deduplicate,
         ).awaitTermination()
     else:
         feed = read_feed_stream(spark, args.landing_dir)

@@ -84,13 +84,17 @@ def windowed_hashtag_counts(
     slide: str = WINDOW_SLIDE,
     clock: str = "event",
     phrases: Sequence[str] | None = None,
+    deduplicate: bool = False,
 ) -> DataFrame:
     """Streaming window counts: occurrences whose window has already closed are dropped.
 
     ``clock="event"`` places an occurrence by its message's event time;
     ``clock="arrival"`` by when the collector received it, which also counts
     messages without an event time.  ``phrases`` keeps only messages that
-    mention one of them, as ``tracked_messages`` decides.
+    mention one of them, as ``tracked_messages`` decides.  ``deduplicate``
+    counts a message delivered again within the lateness allowance once; the
+    state it needs is bounded by the watermark.  Messages without an id are
+    never merged.
     """
     messages = parse_tweets(feed)[0]
     if phrases:
@@ -100,6 +104,9 @@ def windowed_hashtag_counts(
     elif clock != "event":
         raise ValueError(f"clock must be 'event' or 'arrival', not {clock!r}")
     timed = messages.where(F.col("event_time").isNotNull()).withWatermark("event_time", lateness)
+    if deduplicate:
+        key = F.coalesce(F.col("id").cast("string"), F.concat(F.lit("seq:"), F.col("seq").cast("string")))
+        timed = timed.withColumn("_message", key).dropDuplicatesWithinWatermark(["_message"]).drop("_message")
     return hashtag_window_counts(extract_hashtags(timed), length, slide)
 
 
@@ -113,6 +120,7 @@ def start_trending(
     trigger: dict | None = None,
     clock: str = "event",
     phrases: Sequence[str] | None = None,
+    deduplicate: bool = False,
 ) -> StreamingQuery:
     """Publish each closed window's hashtag counts and its top ``k``.
 
@@ -120,7 +128,7 @@ def start_trending(
     the watermark passes the window's end, so ranking inside that batch ranks
     the whole window.
     """
-    counts = windowed_hashtag_counts(feed, lateness, clock=clock, phrases=phrases)
+    counts = windowed_hashtag_counts(feed, lateness, clock=clock, phrases=phrases, deduplicate=deduplicate)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

@@ -137,3 +137,18 @@ def test_trending_stream_on_arrival_clock_with_tracked_phrases(spark):
     arrived = T0 + dt.timedelta(seconds=6)
     assert all(r.window_start <= arrived < r.window_end for r in written)
     assert len(written) == 4
+
+
+def test_trending_stream_counts_repeated_deliveries_once(spark):
+    root = tempfile.mkdtemp(prefix="skein-dedup-")
+    # Made-up events: message 1000 + 1 is delivered twice, one with no id is kept as it is.
+    first = _event(1, 0, "#x #y")
+    again = (2, first[1] + dt.timedelta(seconds=3), first[2])
+    no_id = (3, first[1], json.dumps({"text": "#x", "timestamp_ms": json.loads(first[2])["timestamp_ms"]}))
+    closing = _event(4, 900, "done")
+    _land(spark, f"{root}/landing", [first, again, no_id, closing], 0)
+    feed = read_feed_stream(spark, f"{root}/landing/*")
+    start_trending(feed, f"{root}/counts", f"{root}/top", f"{root}/ckpt", trigger=NOW, deduplicate=True).awaitTermination()
+    written = read_batches(spark, f"{root}/counts", COUNT_COLUMNS).collect()
+    assert {(r.hashtag, r.n) for r in written} == {("#x", 2), ("#y", 1)}
+    assert len(written) == 8
