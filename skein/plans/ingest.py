@@ -1,44 +1,65 @@
-"""Ingest once, query many times: write the four typed tables and their quarantines.
+"""Ingest once, query many times: write the four typed tables with their quarantines.
 
 Parsing raw XML, CSV and JSON lines is the costly part of every job.  At
 scale the raw inputs are parsed once into columnar Parquet; later queries
-read only the columns they need, and filters reach the scan.  Posts are
-partitioned by post type, so the question-only analytics read the question
-partition alone.
+read only the columns they need, and filters reach the scan.
+
+Each raw table is parsed once and written once, partitioned by ``status``
+(``ok`` or ``quarantined``): the good rows and the set-aside lines come from
+the same pass.  Posts are also partitioned by post type, so the
+question-only analytics read the question partition alone.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skein.session import pin_utc
-from skein.sources.medals import MEDAL_COLUMNS, parse_medals
-from skein.sources.passengers import PASSENGER_COLUMNS, parse_passengers
-from skein.sources.posts import POST_COLUMNS, parse_posts
+from skein.sources.medals import MEDAL_COLUMNS, tag_medals
+from skein.sources.passengers import PASSENGER_COLUMNS, tag_passengers
+from skein.sources.posts import POST_COLUMNS, tag_posts
 from skein.sources.raw import read_raw
 from skein.sources.sinks import write_table
-from skein.sources.tweets import MESSAGE_COLUMNS, parse_tweets
+from skein.sources.tweets import MESSAGE_COLUMNS, tag_tweets
 
 TYPED_TABLES = {
-    "posts": ("post_dump", parse_posts, ("post_type_id",)),
-    "passengers": ("passenger_file", parse_passengers, ()),
-    "medals": ("medal_file", parse_medals, ()),
-    "tweets": ("tweet_feed", parse_tweets, ()),
+    "posts": ("post_dump", tag_posts, ("post_type_id",)),
+    "passengers": ("passenger_file", tag_passengers, ()),
+    "medals": ("medal_file", tag_medals, ()),
+    "tweets": ("tweet_feed", tag_tweets, ()),
 }
 COLUMN_ORDER = {"posts": POST_COLUMNS, "passengers": PASSENGER_COLUMNS, "medals": MEDAL_COLUMNS, "tweets": MESSAGE_COLUMNS}
+# Quarantine columns per table, as (stored column, name shown).
+QUARANTINE_COLUMNS = {
+    "posts": [("line_no", "line_no"), ("reason", "reason")],
+    "passengers": [("line_no", "line_no"), ("reason", "reason")],
+    "medals": [("line_no", "line_no"), ("reason", "reason")],
+    "tweets": [("seq", "seq"), ("arrived_at", "arrived_at"), ("bad_body", "body")],
+}
 
 
 def ingest_all(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
-    """Parse every raw table of ``base_dir`` and write ``<name>`` and ``<name>_quarantine`` under ``out_dir``."""
+    """Parse every raw table of ``base_dir`` once and write it under ``out_dir/<name>``."""
     pin_utc(spark)
     written = {}
-    for name, (raw_name, parse, partition_by) in TYPED_TABLES.items():
-        rows, quarantine = parse(read_raw(spark, base_dir, raw_name))
-        written[name] = write_table(rows, f"{out_dir}/{name}", partition_by=partition_by)
-        written[f"{name}_quarantine"] = write_table(quarantine, f"{out_dir}/{name}_quarantine")
+    for name, (raw_name, tag, partition_by) in TYPED_TABLES.items():
+        tagged = tag(read_raw(spark, base_dir, raw_name))
+        status = F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("quarantined"))
+        written[name] = write_table(
+            tagged.withColumn("status", status), f"{out_dir}/{name}", partition_by=("status", *partition_by)
+        )
     return written
 
 
 def read_typed(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """A typed table written by ``ingest_all``, columns in their table order."""
-    return spark.read.parquet(f"{out_dir}/{name}").select(*COLUMN_ORDER[name])
+    """The good rows of a table written by ``ingest_all``, columns in their table order."""
+    table = spark.read.parquet(f"{out_dir}/{name}")
+    return table.where(F.col("status") == "ok").select(*COLUMN_ORDER[name])
+
+
+def read_quarantine(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """The set-aside lines of a table written by ``ingest_all``."""
+    table = spark.read.parquet(f"{out_dir}/{name}")
+    columns = [F.col(stored).alias(shown) for stored, shown in QUARANTINE_COLUMNS[name]]
+    return table.where(F.col("status") == "quarantined").select(*columns)

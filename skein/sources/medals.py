@@ -23,11 +23,11 @@ MEDAL_COLUMNS = [
 ]
 
 
-def parse_medals(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse raw medal lines into ``(medals, quarantine)``."""
+def tag_medals(lines: DataFrame) -> DataFrame:
+    """Every line as a typed medal row plus ``reason``: NULL for a good line."""
     split = with_computed(lines.select("line_no", "line"), f=csv_fields("line")).drop("line")
     f = F.col("f")
-    ok = F.size(f) >= MIN_FIELDS
+    reason = F.when(F.size(f) < MIN_FIELDS, F.lit("too few fields"))
 
     def text(i: int, name: str):
         return null_if_in(field(f, i), "").alias(name)
@@ -35,14 +35,20 @@ def parse_medals(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     def number(i: int, name: str):
         return zero_fraction_integer(field(f, i), "int").alias(name)
 
-    rows = split.where(ok).select(
+    return split.select(
         "line_no",
         text(0, "athlete"), number(1, "age"), text(2, "country"), number(3, "year"),
         text(4, "closing_date"), text(5, "sport"),
         number(6, "gold"), number(7, "silver"), number(8, "bronze"), number(9, "total"),
+        reason.alias("reason"),
     )
-    quarantine = split.where(~ok).select("line_no", F.lit("too few fields").alias("reason"))
-    return rows, quarantine
+
+
+def parse_medals(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse raw medal lines into ``(medals, quarantine)``."""
+    tagged = tag_medals(lines)
+    good = F.col("reason").isNull()
+    return tagged.where(good).drop("reason"), tagged.where(~good).select("line_no", "reason")
 
 
 def medals(lines: DataFrame) -> DataFrame:

@@ -24,17 +24,20 @@ PASSENGER_COLUMNS = [
 ]
 
 
-def parse_passengers(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse raw passenger lines into ``(passengers, quarantine)``."""
+def tag_passengers(lines: DataFrame) -> DataFrame:
+    """Every line as a typed passenger plus ``reason``: NULL for a good line."""
     split = with_computed(lines.select("line_no", "line"), f=csv_fields("line")).drop("line")
     f = F.col("f")
     passenger_id = strict_integer(field(f, 0), "bigint")
-    ok = (F.size(f) >= MIN_FIELDS) & passenger_id.isNotNull()
+    reason = (
+        F.when(F.size(f) < MIN_FIELDS, F.lit("too few fields"))
+        .when(passenger_id.isNull(), F.lit("passenger id is not an integer"))
+    )
 
     def text(i: int):
         return null_if_in(field(f, i), "", "NA").alias(TEXT_FIELDS[i])
 
-    rows = split.where(ok).select(
+    return split.select(
         "line_no",
         passenger_id.alias("passenger_id"),
         text(1),
@@ -42,14 +45,15 @@ def parse_passengers(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         text(3),
         decimal_number(field(f, 4)).alias("age"),
         text(5), text(6), text(7), text(8), text(9), text(10),
+        reason.alias("reason"),
     )
-    quarantine = split.where(~ok).select(
-        "line_no",
-        F.when(F.size(f) < MIN_FIELDS, F.lit("too few fields"))
-        .otherwise(F.lit("passenger id is not an integer"))
-        .alias("reason"),
-    )
-    return rows, quarantine
+
+
+def parse_passengers(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse raw passenger lines into ``(passengers, quarantine)``."""
+    tagged = tag_passengers(lines)
+    good = F.col("reason").isNull()
+    return tagged.where(good).drop("reason"), tagged.where(~good).select("line_no", "reason")
 
 
 def passengers(lines: DataFrame) -> DataFrame:

@@ -75,12 +75,13 @@ def _typed(name: str, attr: str, type_name: str) -> Column:
     return value.alias(name)
 
 
-def parse_posts(lines: DataFrame, columns: Iterable[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Parse raw dump lines into ``(posts, quarantine)``.
+def tag_posts(lines: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
+    """Every candidate line as a typed post plus ``reason``: NULL for a good line.
 
     ``columns`` narrows the parse to the post columns a caller needs; the
-    XML is still validated in full, so the quarantine is the same either way.
-    ``line_no`` is always kept.
+    XML is still validated in full, so the verdict is the same either way.
+    ``line_no`` is always kept.  One parse serves both the rows and the
+    quarantine.
     """
     wanted = set(POST_COLUMNS if columns is None else columns)
     fields = [f for f in POST_FIELDS if f[0] in wanted]
@@ -97,15 +98,18 @@ def parse_posts(lines: DataFrame, columns: Iterable[str] | None = None) -> tuple
         F.col("text").rlike(SINGLE_ROW_RE).alias("_single"),
         F.inline(F.array(F.from_xml(F.col("text"), schema, XML_OPTIONS))),
     )
-    ok = F.col(CORRUPT).isNull() & F.col("_single")
-    posts = parsed.where(ok).select("line_no", *[_typed(*f) for f in fields])
-    quarantine = parsed.where(~ok).select(
-        "line_no",
+    reason = (
         F.when(F.col(CORRUPT).isNotNull(), F.lit("malformed XML"))
-        .otherwise(F.lit("not a single row element"))
-        .alias("reason"),
+        .when(~F.col("_single"), F.lit("not a single row element"))
     )
-    return posts, quarantine
+    return parsed.select("line_no", *[_typed(*f) for f in fields], reason.alias("reason"))
+
+
+def parse_posts(lines: DataFrame, columns: Iterable[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Parse raw dump lines into ``(posts, quarantine)``."""
+    tagged = tag_posts(lines, columns)
+    good = F.col("reason").isNull()
+    return tagged.where(good).drop("reason"), tagged.where(~good).select("line_no", "reason")
 
 
 def posts(lines: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:

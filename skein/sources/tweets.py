@@ -44,10 +44,11 @@ JSON_OPTIONS = {
 KEEP_ALIVE_RE = r"^\s*$"
 
 
-def parse_tweets(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse feed rows ``(seq, arrived_at, body)`` into ``(messages, quarantine)``.
+def tag_tweets(feed: DataFrame) -> DataFrame:
+    """Every non-blank event as a typed message plus ``reason`` (NULL when good) and its ``bad_body``.
 
-    Works the same on a batch or a streaming DataFrame.
+    ``bad_body`` keeps the raw body of a quarantined event only.  Works the
+    same on a batch or a streaming DataFrame.
     """
     events = feed.where(~F.col("body").rlike(KEEP_ALIVE_RE))
     wrapped = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), T.ArrayType(_TOP_LEVEL), JSON_OPTIONS)
@@ -56,7 +57,7 @@ def parse_tweets(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     ok = doc.isNotNull() & (F.size(doc) == 1) & F.get(doc, 0).isNotNull()
     top = F.get(doc, 0)
     millis = strict_integer(top["timestamp_ms"], "bigint")
-    messages = parsed.where(ok).select(
+    return parsed.select(
         "seq",
         "arrived_at",
         strict_integer(top["id"], "bigint").alias("id"),
@@ -64,8 +65,17 @@ def parse_tweets(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
         # becomes NULL instead of failing the job.
         F.timestamp_micros(F.try_multiply(millis, F.lit(1000))).alias("event_time"),
         top["text"].alias("text"),
+        F.when(~ok, F.lit("not one strict JSON object")).alias("reason"),
+        F.when(~ok, F.col("body")).alias("bad_body"),
     )
-    quarantine = parsed.where(~ok).select("seq", "arrived_at", "body")
+
+
+def parse_tweets(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse feed rows ``(seq, arrived_at, body)`` into ``(messages, quarantine)``."""
+    tagged = tag_tweets(feed)
+    good = F.col("reason").isNull()
+    messages = tagged.where(good).select(*MESSAGE_COLUMNS)
+    quarantine = tagged.where(~good).select("seq", "arrived_at", F.col("bad_body").alias("body"))
     return messages, quarantine
 
 

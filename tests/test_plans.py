@@ -64,7 +64,8 @@ def test_typed_posts_prune_partitions_and_columns(spark, data_root):
     out = tempfile.mkdtemp(prefix="skein-plan-")
     ingest_all(spark, f"{data_root}/sf0.001", out)
     plan = plan_of(post_ops.question_count(read_typed(spark, out, "posts")))
-    assert "PartitionFilters: [isnotnull(post_type_id" in plan and "(post_type_id" in plan
+    partition_filters = re.search(r"PartitionFilters: \[(.*)\]", plan).group(1)
+    assert "(post_type_id" in partition_filters and "(status" in partition_filters
     assert "ReadSchema: struct<>" in plan
 
 

@@ -8,12 +8,13 @@ import tempfile
 import pyarrow.parquet as pq
 
 from conftest import rows_of
-from skein.plans.ingest import ingest_all, read_typed
+from skein.plans.ingest import ingest_all, read_quarantine, read_typed
 from skein.sources.medals import parse_medals, read_medals
 from skein.sources.passengers import parse_passengers, read_passengers
 from skein.sources.posts import parse_posts, read_posts
 from skein.sources.raw import read_raw
 from skein.sources.sinks import write_report
+from skein.sources.tweets import parse_tweets
 
 
 def _as_text_file(base: str, table: str) -> str:
@@ -43,12 +44,22 @@ def test_text_readers_match_table_readers(spark, data_root):
 
 
 def test_ingest_writes_tables_that_read_back(spark, data_root):
-    base = f"{data_root}/sf0.001"
+    base = f"{data_root}/sf0.01"
     out = tempfile.mkdtemp(prefix="skein-ingest-")
     written = ingest_all(spark, base, out)
-    assert set(written) == {f"{n}{s}" for n in ("posts", "passengers", "medals", "tweets") for s in ("", "_quarantine")}
-    assert sorted(rows_of(read_typed(spark, out, "posts"))) == sorted(rows_of(parse_posts(read_raw(spark, base, "post_dump"))[0]))
-    assert read_typed(spark, out, "medals").columns == parse_medals(read_raw(spark, base, "medal_file"))[0].columns
+    assert set(written) == {"posts", "passengers", "medals", "tweets"}
+    cases = [
+        ("posts", "post_dump", parse_posts),
+        ("passengers", "passenger_file", parse_passengers),
+        ("medals", "medal_file", parse_medals),
+        ("tweets", "tweet_feed", parse_tweets),
+    ]
+    for name, raw, parse in cases:
+        rows, quarantine = parse(read_raw(spark, base, raw))
+        typed = read_typed(spark, out, name)
+        assert typed.columns == rows.columns, name
+        assert sorted(rows_of(typed)) == sorted(rows_of(rows)), name
+        assert sorted(rows_of(read_quarantine(spark, out, name))) == sorted(rows_of(quarantine)), name
     report = os.path.join(out, "report")
     write_report(read_typed(spark, out, "passengers"), report)
     assert spark.read.parquet(report).count() == read_typed(spark, out, "passengers").count()
