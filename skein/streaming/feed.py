@@ -32,7 +32,7 @@ from skein.operators.hashtags import (
     mentions_tracked,
     rank_hashtags,
 )
-from skein.sources.tweets import FEED_SCHEMA, MESSAGE_COLUMNS, parse_tweets
+from skein.sources.tweets import FEED_SCHEMA, MESSAGE_COLUMNS, parse_tweets, tag_tweets
 
 DEFAULT_TRIGGER = {"processingTime": "1 second"}
 LATENESS = "2 minutes"
@@ -61,13 +61,18 @@ def start_message_ingest(
     """Append each micro-batch's typed messages and quarantined bodies."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        # Parse the batch once; both outputs read the same tagged rows.
+        tagged = tag_tweets(batch).persist()
         try:
-            messages, quarantine = parse_tweets(batch)
-            messages.write.mode("overwrite").parquet(_batch_folder(messages_dir, batch_id))
-            quarantine.write.mode("overwrite").parquet(_batch_folder(quarantine_dir, batch_id))
+            good = F.col("reason").isNull()
+            tagged.where(good).select(*MESSAGE_COLUMNS).write.mode("overwrite").parquet(
+                _batch_folder(messages_dir, batch_id)
+            )
+            tagged.where(~good).select("seq", "arrived_at", F.col("bad_body").alias("body")).write.mode(
+                "overwrite"
+            ).parquet(_batch_folder(quarantine_dir, batch_id))
         finally:
-            batch.unpersist()
+            tagged.unpersist()
 
     return (
         feed.writeStream.foreachBatch(write_batch)
