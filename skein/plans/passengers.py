@@ -15,52 +15,52 @@ def load_passengers(spark: SparkSession, base_dir: str) -> DataFrame:
     return parse_passengers(read_raw(spark, base_dir, "passenger_file"))[0]
 
 
-def ingest_passengers(spark, base_dir):
+def ingest_passengers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every passenger line as a typed row."""
     return load_passengers(spark, base_dir)
 
 
-def passenger_quarantine(spark, base_dir):
+def passenger_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Passenger lines set aside: the header, short lines, lines without an integer id."""
     pin_utc(spark)
     return parse_passengers(read_raw(spark, base_dir, "passenger_file"))[1]
 
 
-def avg_age_by_survival(spark, base_dir):
+def avg_age_by_survival(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean known age of those who died (0) and those who survived (1); always two rows."""
     return ops.avg_age_by_survival(load_passengers(spark, base_dir))
 
 
-def sex_age_bands(spark, base_dir):
+def sex_age_bands(spark: SparkSession, base_dir: str) -> DataFrame:
     """Male and female passengers per age band; six rows, empty cells as 0."""
     return ops.sex_age_bands(load_passengers(spark, base_dir))
 
 
-def survivor_sex_age_bands(spark, base_dir):
+def survivor_sex_age_bands(spark: SparkSession, base_dir: str) -> DataFrame:
     """Male and female survivors per age band; six rows, empty cells as 0."""
     return ops.survivor_sex_age_bands(load_passengers(spark, base_dir))
 
 
-def embarkation_counts(spark, base_dir):
+def embarkation_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Passengers per port of embarkation (unknown is its own group), smallest first."""
     return ops.embarkation_counts(load_passengers(spark, base_dir))
 
 
-def survivors_by_class(spark, base_dir):
+def survivors_by_class(spark: SparkSession, base_dir: str) -> DataFrame:
     """Survivors per passenger class; a class without survivors gives no row."""
     return ops.survivors_by_class(load_passengers(spark, base_dir))
 
 
-def young_survivor_count(spark, base_dir):
+def young_survivor_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Second-class survivors of known age under 30."""
     return ops.young_survivor_count(load_passengers(spark, base_dir))
 
 
-def young_male_survivor_count(spark, base_dir):
+def young_male_survivor_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Male second-class survivors of known age under 30."""
     return ops.young_male_survivor_count(load_passengers(spark, base_dir))
 
 
-def survival_rate_by_class_sex(spark, base_dir):
+def survival_rate_by_class_sex(spark: SparkSession, base_dir: str) -> DataFrame:
     """Passengers, survivors and survival rate per class and sex (known outcome only)."""
     return ops.survival_rate_by_class_sex(load_passengers(spark, base_dir))

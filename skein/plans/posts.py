@@ -36,95 +36,95 @@ def post_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return parse_posts(read_raw(spark, base_dir, "post_dump"), ("id",))[1]
 
 
-def question_count(spark, base_dir):
+def question_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many questions the dump holds."""
     return ops.question_count(load_posts(spark, base_dir, Q))
 
 
-def question_ids(spark, base_dir):
+def question_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """The id of every question row, repeated lines repeated."""
     return ops.question_ids(load_posts(spark, base_dir, Q + ("id",)))
 
 
-def questions_per_month(spark, base_dir):
+def questions_per_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Questions per calendar month (UTC) of creation."""
     return ops.questions_per_month(load_posts(spark, base_dir, Q + ("creation_date",)))
 
 
-def title_keyword_count(spark, base_dir):
+def title_keyword_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Questions whose lower-cased title contains any keyword as a substring."""
     return ops.title_keyword_count(load_posts(spark, base_dir, Q + ("title",)))
 
 
-def title_topic_count(spark, base_dir):
+def title_topic_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Questions whose title mentions any topic word, each counted once."""
     return ops.title_topic_count(load_posts(spark, base_dir, Q + ("title",)))
 
 
-def top_questions_by_score(spark, base_dir):
+def top_questions_by_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten highest-scored questions; a missing score counts as 0."""
     return ops.top_questions_by_score(load_posts(spark, base_dir, Q + ("id", "score", "title")))
 
 
-def top_viewed_questions(spark, base_dir):
+def top_viewed_questions(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten most viewed questions tagged exactly hadoop or spark."""
     cols = Q + ("id", "view_count", "score", "title", "tags")
     return ops.top_viewed_questions(load_posts(spark, base_dir, cols))
 
 
-def unanswered_count(spark, base_dir):
+def unanswered_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Questions whose answer count is 0 or missing; answer rows are not consulted."""
     return ops.unanswered_count(load_posts(spark, base_dir, Q + ("answer_count",)))
 
 
-def well_answered_count(spark, base_dir):
+def well_answered_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Questions whose answer count (missing as 0) exceeds 2."""
     return ops.well_answered_count(load_posts(spark, base_dir, Q + ("answer_count",)))
 
 
-def long_lived_count(spark, base_dir):
+def long_lived_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Questions whose creation-to-last-activity span, in whole days, exceeds 180."""
     return ops.long_lived_count(load_posts(spark, base_dir, Q + ("creation_date", "last_activity_date")))
 
 
-def recently_active_count(spark, base_dir):
+def recently_active_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Questions last active in the six months up to 2017-03-01 00:00 UTC, ends included."""
     return ops.recently_active_count(load_posts(spark, base_dir, Q + ("last_activity_date",)))
 
 
-def closed_per_month(spark, base_dir):
+def closed_per_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Closed questions per calendar month (UTC) of closing."""
     return ops.closed_per_month(load_posts(spark, base_dir, Q + ("closed_date",)))
 
 
-def closed_per_tag_month(spark, base_dir):
+def closed_per_tag_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Closed questions per tag and month of closing."""
     return ops.closed_per_tag_month(load_posts(spark, base_dir, Q + ("closed_date", "tags")))
 
 
-def tagged_questions_by_score(spark, base_dir):
+def tagged_questions_by_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """All questions with a tag containing a term (case-sensitive), ranked by score."""
     cols = Q + ("id", "score", "title", "tags")
     return ops.tagged_questions_by_score(load_posts(spark, base_dir, cols))
 
 
-def top_tagged_questions(spark, base_dir):
+def top_tagged_questions(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten highest-scored questions tagged exactly hadoop or spark."""
     return ops.top_tagged_questions(load_posts(spark, base_dir, Q + ("id", "score", "title", "tags")))
 
 
-def tag_counts(spark, base_dir):
+def tag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Uses of every tag on questions, in code-point order of the tag."""
     return ops.tag_counts(load_posts(spark, base_dir, Q + ("tags",)))
 
 
-def tagged_questions_in_range(spark, base_dir):
+def tagged_questions_in_range(spark: SparkSession, base_dir: str) -> DataFrame:
     """Questions created strictly between two instants whose lower-cased tags mention a term."""
     cols = Q + ("id", "creation_date", "tags")
     return ops.tagged_questions_in_range(load_posts(spark, base_dir, cols))
 
 
-def tagged_count_in_year(spark, base_dir):
+def tagged_count_in_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Questions created in 2015 (UTC) tagged exactly nosql or bigdata, each once."""
     return ops.tagged_count_in_year(load_posts(spark, base_dir, Q + ("creation_date", "tags")))
 
@@ -132,47 +132,47 @@ def tagged_count_in_year(spark, base_dir):
 _PAIR_COLS = ("id", "accepted_answer_id", "creation_date")
 
 
-def avg_hours_to_accepted_answer(spark, base_dir):
+def avg_hours_to_accepted_answer(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairs of a post and its accepted answer, and their mean creation gap in hours."""
     return ops.avg_hours_to_accepted_answer(load_posts(spark, base_dir, _PAIR_COLS))
 
 
-def avg_hours_to_accepted_answer_by_month(spark, base_dir):
+def avg_hours_to_accepted_answer_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """The mean gap to the accepted answer per month the asking post was created."""
     return ops.avg_hours_to_accepted_answer_by_month(load_posts(spark, base_dir, _PAIR_COLS))
 
 
-def avg_hours_to_accepted_answer_by_tag(spark, base_dir):
+def avg_hours_to_accepted_answer_by_tag(spark: SparkSession, base_dir: str) -> DataFrame:
     """The mean gap to the accepted answer per tag of the asking post."""
     return ops.avg_hours_to_accepted_answer_by_tag(load_posts(spark, base_dir, _PAIR_COLS + ("tags",)))
 
 
-def questions_per_month_by_tag(spark, base_dir):
+def questions_per_month_by_tag(spark: SparkSession, base_dir: str) -> DataFrame:
     """Questions per tag and month of creation: each tag's trend over time."""
     return ops.questions_per_month_by_tag(load_posts(spark, base_dir, Q + ("creation_date", "tags")))
 
 
-def unanswered_by_tag(spark, base_dir):
+def unanswered_by_tag(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per tag, its questions and how many of them have no answers."""
     return ops.unanswered_by_tag(load_posts(spark, base_dir, Q + ("answer_count", "tags")))
 
 
-def dangling_accepted_answers(spark, base_dir):
+def dangling_accepted_answers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Questions whose accepted answer id matches no post of the dump."""
     return ops.dangling_accepted_answers(load_posts(spark, base_dir, Q + ("id", "accepted_answer_id")))
 
 
-def answer_count_mismatches(spark, base_dir):
+def answer_count_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Questions whose stated answer count differs from the answers present."""
     cols = Q + ("id", "parent_id", "answer_count")
     return ops.answer_count_mismatches(load_posts(spark, base_dir, cols))
 
 
-def upsert_posts(spark, base_dir):
+def upsert_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The posts table holding, per post id, only its latest exported version."""
     return latest_versions(load_posts(spark, base_dir))
 
 
-def posts_per_owner(spark, base_dir):
+def posts_per_owner(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts, questions and answers per owner, with the owner's share of all posts."""
     return ops.posts_per_owner(load_posts(spark, base_dir, ("owner_user_id", "post_type_id")))
