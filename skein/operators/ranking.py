@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skein.session import job_folder
+from skein.session import materialize
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -40,10 +40,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
     sort partition, a bound set by the shuffle partition count, which is what
     makes broadcasting it safe.
     """
-    spark = df.sparkSession
-    folder = job_folder(spark, "global-rank")
-    df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).write.parquet(folder)
-    sorted_rows = spark.read.parquet(folder)
+    sorted_rows = materialize(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()), "global-rank")
     located = sorted_rows.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS)).withColumn(
         "_local", F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1)
     )

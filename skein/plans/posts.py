@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skein.operators import posts as ops
 from skein.operators.upsert import latest_versions
-from skein.session import pin_utc
+from skein.session import materialize, pin_utc
 from skein.sources.posts import parse_posts
 from skein.sources.raw import read_raw
 
@@ -159,13 +159,16 @@ def unanswered_by_tag(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dangling_accepted_answers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Questions whose accepted answer id matches no post of the dump."""
-    return ops.dangling_accepted_answers(load_posts(spark, base_dir, Q + ("id", "accepted_answer_id")))
+    # Both sides of the anti-join read the same narrow columns: parse once, write them once.
+    narrow = materialize(load_posts(spark, base_dir, Q + ("id", "accepted_answer_id")), "posts-ids")
+    return ops.dangling_accepted_answers(narrow)
 
 
 def answer_count_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Questions whose stated answer count differs from the answers present."""
     cols = Q + ("id", "parent_id", "answer_count")
-    return ops.answer_count_mismatches(load_posts(spark, base_dir, cols))
+    # Questions and answers come from the same parse: write the narrow columns once.
+    return ops.answer_count_mismatches(materialize(load_posts(spark, base_dir, cols), "posts-answers"))
 
 
 def upsert_posts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -175,4 +178,5 @@ def upsert_posts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def posts_per_owner(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts, questions and answers per owner, with the owner's share of all posts."""
-    return ops.posts_per_owner(load_posts(spark, base_dir, ("owner_user_id", "post_type_id")))
+    # The counts and their total read the same narrow columns: parse once, write them once.
+    return ops.posts_per_owner(materialize(load_posts(spark, base_dir, ("owner_user_id", "post_type_id")), "posts-owners"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def pin_utc(spark: SparkSession) -> SparkSession:
@@ -35,3 +35,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the shared checkpoint folder and read it back.
+
+    For an input that a job reads twice, such as both sides of a join, this
+    replaces a second evaluation (a second parse of raw text) with a read of
+    the written columns, and the lineage from then on starts at the written
+    table, so a lost executor costs a re-read, not a recomputation.
+    """
+    folder = job_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
