@@ -10,13 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from skein.plans import catalog, hashtags, medals, passengers, posts
 
 Job = Callable[[SparkSession, str], DataFrame]
+# Public helpers of the job modules that do not take a raw data set folder.
+_NOT_DATA_SET_JOBS = ("register_all", "register_typed_views")
 
 
 def _jobs_of(module) -> dict[str, Job]:
     return {
         name: fn
         for name, fn in inspect.getmembers(module, inspect.isfunction)
-        if fn.__module__ == module.__name__ and not name.startswith(("load_", "_")) and name != "register_all"
+        if fn.__module__ == module.__name__
+        and not name.startswith(("load_", "_"))
+        and name not in _NOT_DATA_SET_JOBS
     }
 
 

@@ -78,3 +78,16 @@ def test_views_answer_sql_with_the_ingest_rows(spark, data_root):
     for view, job in (("posts", posts.ingest_posts), ("passengers", passengers.ingest_passengers),
                       ("medals", medals.ingest_medals), ("tweets", hashtags.ingest_tweets)):
         assert sorted(rows_of(spark.sql(f"SELECT * FROM {view}"))) == sorted(rows_of(job(spark, base)))
+
+
+def test_typed_views_match_raw_views(spark, data_root):
+    from skein.plans import catalog
+
+    base = f"{data_root}/sf0.001"
+    out = tempfile.mkdtemp(prefix="skein-typed-views-")
+    ingest_all(spark, base, out)
+    typed_report = rows_of(catalog.register_typed_views(spark, out))
+    typed_counts = {v: spark.sql(f"SELECT count(*) FROM {v}").first()[0] for v in ("posts", "passengers", "medals", "tweets")}
+    raw_report = rows_of(catalog.register_views(spark, base))
+    raw_counts = {v: spark.sql(f"SELECT count(*) FROM {v}").first()[0] for v in ("posts", "passengers", "medals", "tweets")}
+    assert typed_report == raw_report and typed_counts == raw_counts
