@@ -7,8 +7,9 @@ Streaming:
 * ``start_message_ingest`` appends the typed messages (and quarantined
   bodies) of each micro-batch to the messages table;
 * ``start_trending`` counts hashtags per 120 s window sliding every 30 s on
-  event time, with a lateness allowance, and publishes every window once,
-  when the watermark closes it, together with its top-k ranking.
+  event time (or arrival time), with a lateness allowance, and publishes
+  every window once, when the watermark closes it, together with its top-k
+  ranking.
 
 Both write each micro-batch to a folder named after its batch id and
 overwrite that folder when a batch is replayed after a failure, so a restart
