@@ -3,11 +3,15 @@
 All dates in the data are UTC, so jobs pin the session time zone to UTC:
 months are cut and timestamps shown on the UTC calendar.  Durable job state
 (stream checkpoints, written tables that cut lineage) lives under the shared
-folder the cluster names in ``spark.checkpoint.dir``.
+folder the cluster names in ``spark.checkpoint.dir``.  Every run writes to a new
+folder there; expire old ones with the storage's own retention rules once no
+result that reads them is in use.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,17 +23,24 @@ def pin_utc(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared folder for job state.
 
-    Raises when the cluster names none: job state must not land on a
-    machine-local folder that an executor loss would take with it.
+    The folder the cluster names in ``spark.checkpoint.dir``, or ``.skein`` in
+    the user's home on the cluster's default file system where it names none.
+    Where that file system is a local disk, a session that runs in one process
+    uses its temporary folder, and any other raises: executors on other machines
+    would each write to their own disk, and later reads would miss rows.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return root.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    hadoop = spark._jsc.hadoopConfiguration()
+    home = spark._jvm.org.apache.hadoop.fs.FileSystem.get(hadoop).getHomeDirectory().toString()
+    if not home.startswith("file:"):
+        return f"{home.rstrip('/')}/.skein"
+    if re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        return f"{tempfile.gettempdir()}/skein"
+    raise RuntimeError("spark.checkpoint.dir is not set and the default file system is a local disk; name a shared folder")
 
 
 def job_folder(spark: SparkSession, name: str) -> str:
