@@ -5,17 +5,19 @@ from __future__ import annotations
 import functools
 import os
 import re
+from array import array
 from collections.abc import Iterable
-
-import numpy as np
+from itertools import islice
 
 # Letters here are a subset that every pre-tokenizer takes as letters.
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 # A word with the white space before it, its closing punctuation apart.
 WORDS = re.compile(rf"\s*[{LETTERS}]+(?=[\s.,;:!?)]|\Z)|\s*\S+|\s+")
 # Python takes these as white space; the tokenizers do not.
-SEPARATORS = re.compile("[\x1c-\x1f]")
-MOST_WORDS = 400_000
+SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
+PLAIN = re.compile(f" ?[{LETTERS}]+")
+# About 200 MB in a Python worker.
+MOST_WORDS = 800_000
 
 
 class TextEncoder:
@@ -33,21 +35,32 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.vocabulary_size = self.tokenizer.get_vocab_size()
-        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole = re.compile("|".join([SEPARATORS.pattern, *special]))
+        self.whole = (*SEPARATORS, *(t.content for t in self.tokenizer.get_added_tokens_decoder().values()))
+        # Plain words skip the normalizer and the pre-tokenizer: these say what the two make of each letter.
+        self.model = Tokenizer(self.tokenizer.model)
+        self.letters = str.maketrans({c: self._spelled(c) for c in map(chr, range(256)) if PLAIN.fullmatch(c) and c != " "})
+        self.space = self._spelled(" a").removesuffix(self._spelled("a"))
         self.known: dict[str, bytes] = {}
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _spelled(self, text: str) -> str:
+        normalizer = self.tokenizer.normalizer
+        return "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text))
+
+    def _learn(self, words: list[str]) -> None:
+        """Keep the ids of new words."""
+        plain = [w for w in words if PLAIN.fullmatch(w)]
+        other = [w for w in words if not PLAIN.fullmatch(w)]
+        spelled = [self.space + w[1:].translate(self.letters) if w[0] == " " else w.translate(self.letters) for w in plain]
+        for tokenizer, keys, texts in ((self.model, plain, spelled), (self.tokenizer, other, other)):
+            for key, found in zip(keys, tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+                self.known[key] = array("I", found.ids).tobytes()
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; null is the empty text."""
-        parts = [[t] if self.whole.search(t) else WORDS.findall(t) for t in (t or "" for t in texts)]
-        new = list(set().union(*parts) - self.known.keys())
-        if len(self.known) + len(new) > MOST_WORDS:
-            self.known.clear()
-            new = list(set().union(*parts))
-        self.known.update(zip(new, self._ids(new), strict=True))
+        parts = [[t] if any(map(t.__contains__, self.whole)) else WORDS.findall(t) for t in (t or "" for t in texts)]
+        if len(self.known) > MOST_WORDS:  # common words came first; they stay
+            self.known = dict(islice(self.known.items(), MOST_WORDS // 2))
+        self._learn([word for word in set().union(*parts) if word not in self.known])
         return [b"".join(map(self.known.__getitem__, p)) for p in parts]
 
 
