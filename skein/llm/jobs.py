@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.llm.id_files import read_ids, write_ids
+from skein.llm.mixing import apply_mix, letter_share, plan_mix, sampling_key, word_count
 from skein.llm.packing import pack, token_pieces
+from skein.llm.shards import shard
 from skein.llm.tokens import tokenizer_file
+from skein.session import materialize
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,3 +29,24 @@ def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
     manifest = write_ids(_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
     n_tokens = (F.octet_length("ids") / 4).cast("long")
     return read_ids(manifest).select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 24 shards of near equal bytes, split by length and by bytes a character.
+
+    Copies of a text agree in both, so they share a shard.
+    """
+    docs = _table(spark, data_dir, "documents")
+    length = F.length("text")
+    docs = docs.select("doc_id", "text", F.log2(length + 1).alias("length"), (F.octet_length("text") / F.nullif(length, F.lit(0))).alias("density"))
+    found = shard(docs, ["length", "density"], 24)
+    return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix of 150% of all words takes."""
+    docs = _table(spark, data_dir, "documents")
+    key = sampling_key(F.col("doc_id"), letter_share(F.col("text")))
+    narrow = materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), key.alias("key")), "mix-documents")
+    taken = (F.col("copies") * F.col("size")).cast("long")
+    return apply_mix(narrow, plan_mix(narrow)).select("doc_id", "size", "source_size", "target", taken.alias("taken"))
