@@ -21,7 +21,7 @@ def create(path: str):
     """An output stream at a path or URI that PyArrow's file systems know."""
     store, name = fs.FileSystem.from_uri(path)
     store.create_dir(name.rpartition("/")[0], recursive=True)
-    return store.open_output_stream(name)
+    return store.open_output_stream(name, compression=None)
 
 
 def open_file(path: str):

@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.llm.id_files import read_ids, write_ids
+from skein.llm.language import fit_languages, language_of
 from skein.llm.mixing import apply_mix, letter_share, plan_mix, sampling_key, word_count
 from skein.llm.packing import pack, token_pieces
 from skein.llm.shards import shard
 from skein.llm.tokens import tokenizer_file
+from skein.llm.url_rules import judge_urls
+from skein.llm.warc import read_pages, write_pages
 from skein.session import materialize
 
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -50,3 +55,22 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     narrow = materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), key.alias("key")), "mix-documents")
     taken = (F.col("copies") * F.col("size")).cast("long")
     return apply_mix(narrow, plan_mix(narrow)).select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked, and by which rule."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them."""
+    docs = _table(spark, data_dir, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 3 == 1)
+    model = fit_languages(docs.where("not held_out"), tokenizer_file("piece_bpe_32k.model"))
+    found = docs.select("doc_id", "held_out", language_of(model)("text").alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as web archives, read those back and describe each record."""
+    return read_pages(write_pages(_table(spark, data_dir, "pages"))).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
