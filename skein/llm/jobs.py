@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.llm.id_files import read_ids, write_ids
+from skein.llm.jaccard import similar_documents
 from skein.llm.language import fit_languages, language_of
 from skein.llm.mixing import apply_mix, letter_share, plan_mix, sampling_key, word_count
 from skein.llm.packing import pack, token_pieces
@@ -74,3 +75,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages as web archives, read those back and describe each record."""
     return read_pages(write_pages(_table(spark, data_dir, "pages"))).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles or more."""
+    return similar_documents(_table(spark, data_dir, "documents"))
