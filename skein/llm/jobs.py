@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skein.llm.caps import near_vectors
 from skein.llm.id_files import read_ids, write_ids
 from skein.llm.jaccard import similar_documents
 from skein.llm.language import fit_languages, language_of
 from skein.llm.mixing import apply_mix, letter_share, plan_mix, sampling_key, word_count
 from skein.llm.packing import pack, token_pieces
+from skein.llm.permutation import nearest
 from skein.llm.shards import shard
 from skein.llm.tokens import tokenizer_file
 from skein.llm.url_rules import judge_urls
@@ -80,3 +82,14 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles or more."""
     return similar_documents(_table(spark, data_dir, "documents"))
+
+
+def near_equal_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings with equal labels and a cosine of 0.98 or more."""
+    return near_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return nearest(vectors, vectors.where("vec_id % 20 = 0"))
