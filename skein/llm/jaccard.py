@@ -2,8 +2,8 @@
 
 T-occurrence search: two documents with a Jaccard similarity of ``t`` share at
 least ``T = t * n`` of the ``n`` shingles of either.  Of a document's ``n``
-inverted lists the ``T - 1`` longest can therefore be left aside: a partner must
-stand in one of the other, short lists, which are merged.  The long lists are
+inverted lists the ``T - c`` longest can therefore be left aside: a partner must
+stand in ``c`` of the other, short lists, which are merged.  The long lists are
 only probed, by binary search, for the candidates found.
 
 Documents with equal sets are one class and are searched once.  Only which
@@ -31,6 +31,11 @@ FILTER_BITS = 2**26
 SETS = "doc_id long, n_shingles long, class long, short array<long>"
 
 
+def needed(n: int | np.ndarray) -> int | np.ndarray:
+    """In how many short lists documents of ``n`` shingles or more must meet."""
+    return 1 + n // 8
+
+
 def list_lengths(docs: DataFrame, words: int) -> np.ndarray:
     """About how many documents hold a shingle, as a power of two, by the shingle's slot.
 
@@ -85,7 +90,7 @@ def short_lists(docs: DataFrame, lengths: np.ndarray, words: int, percent: int)
                 seen.add(name)
                 length = lengths[(shingles % np.uint64(SLOTS)).astype(np.int64)].astype(np.uint64)
                 ordered = (length << np.uint64(57)) | (shingles >> np.uint64(7))
-                merged = n - -(-percent * n // 100) + 1
+                merged = n - -(-percent * n // 100) + needed(n)
                 short = np.partition(ordered, merged - 1)[:merged].astype(np.int64)
                 held += merged
             rows.append((doc_id, n, name, short))
@@ -114,22 +119,23 @@ def in_filter(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (table[slots >> 6] >> (slots & 63)) & 1 == 1
 
 
-def shared_lists(sets: DataFrame) -> DataFrame:
-    """``shingle`` and ``class`` of all short lists that hold two classes or more."""
-    postings = sets.where("short is not null").select("class", F.explode("short").alias("shingle"))
-    shared = postings.groupBy("shingle").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a < b").select("shingle")
-    shared = materialize(shared, "jaccard-shared")
+def shared_lists(sets: DataFrame, percent: int) -> DataFrame:
+    """``shingle`` and ``class`` of the short lists with several entries, for classes that stand in enough of them."""
+    postings = sets.where("short is not null").select(F.explode("short").alias("shingle"))
+    shared = materialize(postings.groupBy("shingle").count().where("count > 1").select("shingle"), "jaccard-shared")
     table = bit_filter(shared.select(F.col("shingle").alias("key")))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column(1)
-            shingles = lists.flatten().to_numpy()
-            owners = np.repeat(batch.column(0).to_numpy(), np.diff(lists.offsets.to_numpy()))
+            shingles = batch.column(2).flatten().to_numpy()
+            owners = np.repeat(np.arange(batch.num_rows), np.diff(batch.column(2).offsets.to_numpy()))
             kept = in_filter(table, shingles)
-            yield pa.RecordBatch.from_pydict({"class": owners[kept], "shingle": shingles[kept]})
+            # A partner may have fewer shingles, down to this many.
+            least = needed(-(-percent * batch.column(1).to_numpy() // 100))
+            kept &= (np.bincount(owners[kept], minlength=batch.num_rows) >= least)[owners]
+            yield pa.RecordBatch.from_pydict({"class": batch.column(0).to_numpy()[owners[kept]], "shingle": shingles[kept]})
 
-    likely = sets.where("short is not null").select("class", "short").mapInArrow(keep, "class long, shingle long")
+    likely = sets.where("short is not null").select("class", "n_shingles", "short").mapInArrow(keep, "class long, shingle long")
     return likely.join(shared, "shingle").distinct()
 
 
@@ -190,17 +196,19 @@ def similar_documents(docs: DataFrame, percent: int = 75, words: int = 5) -> Dat
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sets = materialize(short_lists(docs, list_lengths(docs, words), words, percent), "jaccard-sets")
     classes = materialize(sets.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("node")).where("node is not null"), "jaccard-classes")
-    members = materialize(shared_lists(sets).join(classes, "class").select("shingle", "node"), "jaccard-members")
+    members = materialize(shared_lists(sets, percent).join(classes, "class").select("shingle", "node"), "jaccard-members")
     texts = materialize(candidate_sets(docs, members.select("node").distinct(), words), "jaccard-texts")
 
-    links, rounds = None, 0
+    links, rounds, before = None, 0, None
     open_lists = _connected(members, None)
     while True:
         in_list = open_lists.groupBy("shingle", "component").count().groupBy("shingle").agg(F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("same"))
         size = in_list.agg(F.sum("n").alias("members"), F.sum((F.col("n") * F.col("n") - F.col("same")) / 2).alias("pairs")).first()
         if not size["members"]:
             break
-        last = size["pairs"] <= 2 * size["members"] or rounds >= 8
+        # Leaders connect large groups with few comparisons; once they no longer do, the other pairs are compared.
+        last = size["pairs"] <= 2 * size["members"] or (before is not None and size["pairs"] > 0.8 * before)
+        before = size["pairs"]
         if last:
             one, other = (open_lists.select("shingle", F.col("node").alias(n), F.col("component").alias(f"c{n}")) for n in "ab")
             pairs = one.join(other, "shingle").where("ca < cb").select("a", "b")
