@@ -91,7 +91,7 @@ def short_lists(docs: DataFrame, lengths: np.ndarray, words: int, percent: int)
                 length = lengths[(shingles % np.uint64(SLOTS)).astype(np.int64)].astype(np.uint64)
                 ordered = (length << np.uint64(57)) | (shingles >> np.uint64(7))
                 merged = n - -(-percent * n // 100) + needed(n)
-                short = np.partition(ordered, merged - 1)[:merged].astype(np.int64)
+                short = np.sort(np.partition(ordered, merged - 1)[:merged]).astype(np.int64)
                 held += merged
             rows.append((doc_id, n, name, short))
             if held > 500_000 or len(rows) >= 10_000:
@@ -120,7 +120,13 @@ def in_filter(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def shared_lists(sets: DataFrame, percent: int) -> DataFrame:
-    """``shingle`` and ``class`` of the short lists with several entries, for classes that stand in enough of them."""
+    """``shingle``, ``class``, ``n`` and ``indexed`` of the short lists with several entries.
+
+    Only for classes that stand in enough of them.  Two documents of sizes
+    ``a <= b`` share ``t / (1 + t) * (a + b)`` shingles at least, so they meet in
+    one of the shortest lists of the smaller one, fewer than those that the
+    larger one has to search: these are its ``indexed`` ones.
+    """
     postings = sets.where("short is not null").select(F.explode("short").alias("shingle"))
     shared = materialize(postings.groupBy("shingle").count().where("count > 1").select("shingle"), "jaccard-shared")
     table = bit_filter(shared.select(F.col("shingle").alias("key")))
@@ -131,11 +137,16 @@ def shared_lists(sets: DataFrame, percent: int) -> DataFrame:
             owners = np.repeat(np.arange(batch.num_rows), np.diff(batch.column(2).offsets.to_numpy()))
             kept = in_filter(table, shingles)
             # A partner may have fewer shingles, down to this many.
-            least = needed(-(-percent * batch.column(1).to_numpy() // 100))
+            n = batch.column(1).to_numpy()
+            least = needed(-(-percent * n // 100))
             kept &= (np.bincount(owners[kept], minlength=batch.num_rows) >= least)[owners]
-            yield pa.RecordBatch.from_pydict({"class": batch.column(0).to_numpy()[owners[kept]], "shingle": shingles[kept]})
+            place = np.arange(len(owners)) - np.searchsorted(owners, owners)
+            kept &= place <= (n - -(-percent * n // 100))[owners]
+            indexed = place <= (n - -(-2 * percent * n // (100 + percent)))[owners]
+            yield pa.RecordBatch.from_pydict({"class": batch.column(0).to_numpy()[owners[kept]], "shingle": shingles[kept], "n": n[owners[kept]], "indexed": indexed[kept]})
 
-    likely = sets.where("short is not null").select("class", "n_shingles", "short").mapInArrow(keep, "class long, shingle long")
+    schema = "class long, shingle long, n long, indexed boolean"
+    likely = sets.where("short is not null").select("class", "n_shingles", "short").mapInArrow(keep, schema)
     return likely.join(shared, "shingle").distinct()
 
 
@@ -181,7 +192,7 @@ def _connected(members: DataFrame, links: DataFrame | None) -> DataFrame:
     else:
         found = members.join(materialize(components(links), "jaccard-components"), "node", "left").withColumn("component", F.coalesce("component", "node"))
     found = materialize(found, "jaccard-members")
-    split = found.groupBy("shingle").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("shingle")
+    split = found.groupBy("shingle").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.bool_or("indexed").alias("indexed")).where("a < b and indexed").select("shingle")
     return materialize(found.join(materialize(split, "jaccard-split"), "shingle"), "jaccard-members")
 
 
@@ -196,22 +207,24 @@ def similar_documents(docs: DataFrame, percent: int = 75, words: int = 5) -> Dat
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sets = materialize(short_lists(docs, list_lengths(docs, words), words, percent), "jaccard-sets")
     classes = materialize(sets.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("node")).where("node is not null"), "jaccard-classes")
-    members = materialize(shared_lists(sets, percent).join(classes, "class").select("shingle", "node"), "jaccard-members")
+    members = materialize(shared_lists(sets, percent).join(classes, "class").select("shingle", "node", "n", "indexed"), "jaccard-members")
     texts = materialize(candidate_sets(docs, members.select("node").distinct(), words), "jaccard-texts")
 
     links, rounds, before = None, 0, None
     open_lists = _connected(members, None)
     while True:
-        in_list = open_lists.groupBy("shingle", "component").count().groupBy("shingle").agg(F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("same"))
-        size = in_list.agg(F.sum("n").alias("members"), F.sum((F.col("n") * F.col("n") - F.col("same")) / 2).alias("pairs")).first()
+        parts = open_lists.groupBy("shingle", "component").agg(F.count("*").alias("n"), F.count_if("indexed").alias("i"))
+        in_list = parts.groupBy("shingle").agg(F.sum("n").alias("n"), (F.sum("n") * F.sum("i") - F.sum(F.col("n") * F.col("i"))).alias("pairs"))
+        size = in_list.agg(F.sum("n").alias("members"), F.sum("pairs").alias("pairs")).first()
         if not size["members"]:
             break
         # Leaders connect large groups with few comparisons; once they no longer do, the other pairs are compared.
         last = size["pairs"] <= 2 * size["members"] or (before is not None and size["pairs"] > 0.8 * before)
         before = size["pairs"]
         if last:
-            one, other = (open_lists.select("shingle", F.col("node").alias(n), F.col("component").alias(f"c{n}")) for n in "ab")
-            pairs = one.join(other, "shingle").where("ca < cb").select("a", "b")
+            one, other = (open_lists.select("shingle", F.col("node").alias(x), F.col("component").alias(f"c{x}"), F.col("n").alias(f"n{x}"), F.col("indexed").alias(f"i{x}")) for x in "ab")
+            alike = (F.col("ca") != F.col("cb")) & (F.struct("na", "a") < F.struct("nb", "b")) & (100 * F.col("na") >= percent * F.col("nb"))
+            pairs = one.where("ia").join(other, (one["shingle"] == other["shingle"]) & alike).select("a", "b")
         else:
             leaders = open_lists.groupBy("shingle").agg(F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(rounds))).alias("leader"))
             pairs = open_lists.join(materialize(leaders, "jaccard-leaders"), "shingle").where("component != leader.component").select(F.col("leader.node").alias("a"), F.col("node").alias("b"))
