@@ -11,17 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field: either a quoted run ending at a comma or the end of the line, or
-# any run of non-comma characters.  Each match starts at the line's start or
-# just after a comma.
-FIELD_RE = r'(?:^|,)("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
+# One field and the comma before it: either a quoted run ending at a comma or
+# the end of the line, or any run of non-comma characters.  The line gets a comma
+# in front, so no match is empty and a blank first field counts.  Possessive runs
+# keep the match from recursing, however long the field is.
+FIELD_RE = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*)'
 QUOTED_RE = r'(?s)^"(.*)"\z'
 
 
 def csv_fields(line: Column | str) -> Column:
     """The raw fields of a CSV line, quotes still in place."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_extract_all(c, F.lit(FIELD_RE), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(FIELD_RE), 1)
 
 
 def unquote(field: Column) -> Column:

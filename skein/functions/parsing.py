@@ -62,8 +62,9 @@ def null_if_in(c: Column | str, *markers: str) -> Column:
 
 
 def utc_month(ts: Column | str) -> Column:
-    """``yyyy-MM`` of a timestamp on the session calendar, which jobs pin to UTC."""
-    return F.date_format(_col(ts), "yyyy-MM")
+    """``yyyy-MM`` of a timestamp on the UTC calendar, whatever the session's time zone."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86_400).cast("int"))
+    return F.substring(day.cast("string"), 1, 7)
 
 
 def millis_between(start: Column | str, end: Column | str) -> Column:

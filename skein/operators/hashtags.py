@@ -58,6 +58,18 @@ def mentions_tracked(messages: DataFrame, phrases: Sequence[str] = TRACKED_PHRAS
     return _with_words(messages).where(any_phrase).drop("_words")
 
 
+def blank_untracked(messages: DataFrame, phrases: Sequence[str] = TRACKED_PHRASES) -> DataFrame:
+    """All message rows, with an empty text where it mentions no tracked phrase.
+
+    A stream keeps these rows: their event times close windows too.
+    """
+    any_phrase = F.lit(False)
+    for _, cond in _phrase_conditions(F.col("_words"), phrases):
+        any_phrase = any_phrase | cond
+    worded = with_computed(messages, _words=words(F.coalesce("text", F.lit(""))))
+    return worded.withColumn("text", F.when(any_phrase, F.col("text")).otherwise("")).drop("_words")
+
+
 def tracked_messages(messages: DataFrame, phrases: Sequence[str] = TRACKED_PHRASES) -> DataFrame:
     """Messages mentioning any tracked phrase: every word of it, any case, any order."""
     return mentions_tracked(messages, phrases).select("seq", "id", "event_time", "text")
@@ -163,15 +175,17 @@ def repeated_deliveries(messages: DataFrame) -> DataFrame:
     keyed = messages.where(F.col("id").isNotNull())
     agg = keyed.groupBy("id").agg(
         F.count(F.lit(1)).alias("deliveries"),
-        F.min(F.struct("seq", "arrived_at")).alias("first"),
-        F.max(F.struct("seq", "arrived_at")).alias("last"),
+        F.min("seq").alias("first_seq"),
+        F.max("seq").alias("last_seq"),
+        F.min_by("arrived_at", "seq").alias("first_at"),
+        F.max_by("arrived_at", "seq").alias("last_at"),
     )
     return agg.where(F.col("deliveries") > 1).select(
         "id",
         "deliveries",
-        F.col("first.seq").alias("first_seq"),
-        F.col("last.seq").alias("last_seq"),
-        (F.unix_millis(F.col("last.arrived_at")) - F.unix_millis(F.col("first.arrived_at"))).alias("delay_ms"),
+        "first_seq",
+        "last_seq",
+        (F.unix_millis("last_at") - F.unix_millis("first_at")).alias("delay_ms"),
     )
 
 
@@ -184,7 +198,7 @@ def feed_lateness_by_hour(messages: DataFrame, allowance_ms: int = 120_000) -> D
     """
     timed = messages.where(F.col("event_time").isNotNull())
     delay = F.unix_millis(F.col("arrived_at")) - F.unix_millis(F.col("event_time"))
-    hourly = timed.groupBy(F.date_trunc("hour", F.col("event_time")).alias("hour")).agg(
+    hourly = timed.groupBy(F.timestamp_seconds(F.floor(F.unix_seconds("event_time") / 3600) * 3600).alias("hour")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(delay > allowance_ms).alias("late"),
         F.max(delay).alias("max_delay_ms"),
@@ -193,27 +207,28 @@ def feed_lateness_by_hour(messages: DataFrame, allowance_ms: int = 120_000) -> D
 
 
 def hashtag_bursts(
-    counts: DataFrame, factor: float = 3.0, min_count: int = 5, history_seconds: int = 3600, slide_seconds: int = 30
+    counts: DataFrame, factor: float = 3.0, min_count: int = 5, history_seconds: int = 3600, slide_seconds: int = 30, window_seconds: int = 120
 ) -> DataFrame:
     """Windows in which a hashtag's count is at least ``factor`` times its mean over the preceding hour.
 
     ``counts`` are window counts (``window_start, window_end, hashtag, n``).
-    The baseline is the mean count per window over the windows that start
-    in the ``history_seconds`` before this one, missing windows counting as
-    0.  A burst also needs at least ``min_count`` occurrences.  The window
+    The baseline is the mean count per window over the ``history_seconds`` of
+    windows that ended before this one started, so a burst does not raise its
+    own baseline; missing windows count as 0.  Windows that the feed gives less
+    history than that are left out.  A burst also needs at least ``min_count`` occurrences.  The window
     function is partitioned by hashtag and sees one row per window in which
     the hashtag occurs, a number bounded by the time span, not by the volume
     of the feed.
     """
     start_s = F.unix_seconds(F.col("window_start"))
-    history = (
-        Window.partitionBy("hashtag").orderBy(start_s).rangeBetween(-history_seconds, -slide_seconds)
-    )
+    oldest = window_seconds + history_seconds - slide_seconds
+    history = Window.partitionBy("hashtag").orderBy(start_s).rangeBetween(-oldest, -window_seconds)
+    feed_start = counts.agg(F.min(start_s)).scalar()
     windows_in_history = history_seconds // slide_seconds
     with_base = counts.withColumn(
         "baseline", F.coalesce(F.sum("n").over(history), F.lit(0)) / F.lit(float(windows_in_history))
     )
     bursts = with_base.where(
-        (F.col("n") >= min_count) & (F.col("n") >= F.lit(factor) * F.col("baseline"))
+        (start_s - oldest >= feed_start) & (F.col("n") >= min_count) & (F.col("n") >= F.lit(factor) * F.col("baseline"))
     )
     return bursts.select("window_start", "window_end", "hashtag", "n", "baseline")

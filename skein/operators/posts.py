@@ -318,13 +318,33 @@ def avg_hours_to_accepted_answer_by_tag(posts: DataFrame) -> DataFrame:
     return _grouped_pairs(posts, F.col("tags"), "tag")
 
 
+def answer_latency_quantiles(posts: DataFrame) -> DataFrame:
+    """Median and 90th-percentile hours to the accepted answer per tag of the asking post.
+
+    Unlike a mean, a quantile needs every pair's gap, so this job joins.  The
+    quantiles are exact for small tags and off by a ten-thousandth of the ranks
+    at most for large ones, in bounded memory.
+    """
+    timed = posts.where(F.col("creation_date").isNotNull())
+    asking = timed.where(F.col("accepted_answer_id").isNotNull()).select("accepted_answer_id", "tags", F.col("creation_date").alias("_asked"))
+    answers = timed.select(F.col("id").alias("accepted_answer_id"), F.col("creation_date").alias("_answered"))
+    gap = millis_between("_asked", "_answered") / MS_PER_HOUR
+    pairs = asking.join(answers, "accepted_answer_id").select(F.explode("tags").alias("tag"), gap.alias("gap"))
+    found = pairs.groupBy("tag").agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("gap", [0.5, 0.9], 10_000).alias("q"))
+    return found.select("tag", "n", F.get("q", F.lit(0)).alias("median_hours"), F.get("q", F.lit(1)).alias("p90_hours"))
+
+
 # ---------------------------------------------------------------- validation
 
 
 def dangling_accepted_answers(posts: DataFrame) -> DataFrame:
-    """Questions whose accepted answer id matches no post of the dump."""
+    """Questions whose accepted answer id matches no post of the dump.
+
+    The ids are joined as they are: with an aggregate between shuffle and join,
+    Spark could not split an id that very many questions name.
+    """
     q = questions(posts).where(F.col("accepted_answer_id").isNotNull())
-    ids = posts.where(F.col("id").isNotNull()).select(F.col("id").alias("accepted_answer_id")).distinct()
+    ids = posts.where(F.col("id").isNotNull()).select(F.col("id").alias("accepted_answer_id"))
     return q.join(ids, "accepted_answer_id", "left_anti").select("line_no", "id", "accepted_answer_id")
 
 

@@ -11,7 +11,7 @@ MEDAL_ROWS = r"""
 WITH split AS (
   SELECT line_no,
          list_transform(
-           regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+           regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1),
            lambda x: CASE WHEN regexp_full_match(x, '(?s)"(.*)"')
                           THEN replace(regexp_extract(x, '(?s)^"(.*)"$', 1), '""', '"') ELSE x END) AS f
   FROM medal_file

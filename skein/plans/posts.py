@@ -157,6 +157,12 @@ def unanswered_by_tag(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.unanswered_by_tag(load_posts(spark, base_dir, Q + ("answer_count", "tags")))
 
 
+def answer_latency_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median and 90th-percentile hours to the accepted answer per tag."""
+    cols = ("id", "accepted_answer_id", "creation_date", "tags")
+    return ops.answer_latency_quantiles(materialize(load_posts(spark, base_dir, cols), "posts-latency"))
+
+
 def dangling_accepted_answers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Questions whose accepted answer id matches no post of the dump."""
     # Both sides of the anti-join read the same narrow columns: parse once, write them once.

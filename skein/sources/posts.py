@@ -89,8 +89,7 @@ def tag_posts(lines: DataFrame, columns: Iterable[str] | None = None) -> DataFra
         [T.StructField("_" + attr, T.StringType()) for _, attr, _ in fields]
         + [T.StructField(CORRUPT, T.StringType())]
     )
-    # Computed through a generator so the filters below stay above any
-    # repartition that spread the lines, instead of sinking into the scan.
+    # Computed through a generator, so each filter below reads the value instead of working it out again.
     stripped = with_computed(lines.select("line_no", "line"), text=candidate_text(F.col("line"))).drop("line")
     candidates = stripped.where(F.col("text").startswith("<row"))
     parsed = candidates.select(

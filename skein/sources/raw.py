@@ -3,11 +3,6 @@
 Each raw input is stored as Parquet exactly as the jobs receive it:
 ``post_dump``, ``passenger_file`` and ``medal_file`` as ``(line_no, line)``
 and ``tweet_feed`` as ``(seq, arrived_at, body)``.
-
-Parsing a line costs far more than reading it, so a scan that yields fewer
-partitions than the cluster has cores (a small file is one row group, one
-task) is spread round-robin over all cores before parsing.  A large input
-already arrives in many partitions and is left as it is.
 """
 
 from __future__ import annotations
@@ -30,18 +25,14 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """``df`` split over every core when its scan has fewer partitions than cores."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
+def read_raw(spark: SparkSession, base_dir: str, name: str, partitions: int | None = None) -> DataFrame:
+    """One raw table of the data set in ``base_dir``.
 
-def read_raw(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """One raw table of the data set in ``base_dir``."""
+    ``partitions`` deals the lines out evenly over so many tasks before they are
+    parsed, which helps with one small file; by default the scan's splits stay.
+    """
     df = spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(base_dir, name))
-    return spread_over_cores(df) if spread else df
+    return df.repartition(partitions) if partitions else df
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -51,4 +42,4 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     numbers, so ``line_no`` here is a unique key that grows along each file,
     not the line's position.
     """
-    return spread_over_cores(spark.read.text(path).select(F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line")))
+    return spark.read.text(path).select(F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))

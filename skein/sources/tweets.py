@@ -28,7 +28,10 @@ FEED_SCHEMA = T.StructType(
 
 # Every field is read as text: Spark renders a number or an object as its JSON
 # text, so a value of an unexpected type never voids the rest of the record.
-_TOP_LEVEL = T.StructType([T.StructField(n, T.StringType()) for n in ("id", "text", "timestamp_ms")])
+# An event is read as the first of two elements.  Only if the last one, which is
+# ours, stands where it was put did the body hold one whole object.
+_END = "end-of-body"
+_TOP_LEVEL = T.StructType([T.StructField(n, T.StringType()) for n in ("id", "text", "timestamp_ms", _END)])
 # Strict RFC 8259 parsing: no single quotes, NaN, raw control characters,
 # leading zeros, comments or unquoted names.
 JSON_OPTIONS = {
@@ -51,11 +54,11 @@ def tag_tweets(feed: DataFrame) -> DataFrame:
     same on a batch or a streaming DataFrame.
     """
     events = feed.where(~F.col("body").rlike(KEEP_ALIVE_RE))
-    wrapped = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), T.ArrayType(_TOP_LEVEL), JSON_OPTIONS)
+    wrapped = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit(f',{{"{_END}":"1"}}]')), T.ArrayType(_TOP_LEVEL), JSON_OPTIONS)
     parsed = with_computed(events.select("seq", "arrived_at", "body"), _doc=wrapped)
     doc = F.col("_doc")
-    ok = doc.isNotNull() & (F.size(doc) == 1) & F.get(doc, 0).isNotNull()
-    top = F.get(doc, 0)
+    top, last = F.get(doc, 0), F.get(doc, 1)
+    ok = doc.isNotNull() & (F.size(doc) == 2) & top.isNotNull() & top[_END].isNull() & last[_END].isNotNull()
     millis = strict_integer(top["timestamp_ms"], "bigint")
     return parsed.select(
         "seq",
@@ -65,8 +68,8 @@ def tag_tweets(feed: DataFrame) -> DataFrame:
         # becomes NULL instead of failing the job.
         F.timestamp_micros(F.try_multiply(millis, F.lit(1000))).alias("event_time"),
         top["text"].alias("text"),
-        F.when(~ok, F.lit("not one strict JSON object")).alias("reason"),
-        F.when(~ok, F.col("body")).alias("bad_body"),
+        F.when(~F.coalesce(ok, F.lit(False)), F.lit("not one strict JSON object")).alias("reason"),
+        F.when(~F.coalesce(ok, F.lit(False)), F.col("body")).alias("bad_body"),
     )
 
 

@@ -25,12 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skein.operators.hashtags import (
+    blank_untracked,
     TOP_K,
     WINDOW_LENGTH,
     WINDOW_SLIDE,
     extract_hashtags,
     hashtag_window_counts,
-    mentions_tracked,
     rank_hashtags,
 )
 from skein.sources.tweets import FEED_SCHEMA, MESSAGE_COLUMNS, parse_tweets, tag_tweets
@@ -96,15 +96,16 @@ def windowed_hashtag_counts(
 
     ``clock="event"`` places an occurrence by its message's event time;
     ``clock="arrival"`` by when the collector received it, which also counts
-    messages without an event time.  ``phrases`` keeps only messages that
-    mention one of them, as ``tracked_messages`` decides.  ``deduplicate``
+    messages without an event time.  ``phrases`` counts only messages that
+    mention one of them, as ``tracked_messages`` decides; the others still
+    advance the watermark and close windows.  ``deduplicate``
     counts a message delivered again within the lateness allowance once; the
-    state it needs is bounded by the watermark.  Messages without an id are
-    never merged.
+    state it needs is bounded by the watermark.  Messages without an id do
+    not count then.
     """
     messages = parse_tweets(feed)[0]
     if phrases:
-        messages = mentions_tracked(messages, phrases)
+        messages = blank_untracked(messages, phrases)
     if clock == "arrival":
         messages = messages.withColumn("event_time", F.col("arrived_at"))
     elif clock != "event":
@@ -112,6 +113,7 @@ def windowed_hashtag_counts(
     timed = messages.where(F.col("event_time").isNotNull()).withWatermark("event_time", lateness)
     if deduplicate:
         key = F.coalesce(F.col("id").cast("string"), F.concat(F.lit("seq:"), F.col("seq").cast("string")))
+        timed = timed.withColumn("text", F.when(F.col("id").isNotNull(), F.col("text")).otherwise(""))
         timed = timed.withColumn("_message", key).dropDuplicatesWithinWatermark(["_message"]).drop("_message")
     return hashtag_window_counts(extract_hashtags(timed), length, slide)
 

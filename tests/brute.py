@@ -542,11 +542,14 @@ def feed_answers(msgs):
     for s_, e_, h, n in counts:
         by_tag[h][s_] = (e_, n)
     bursts = []
+    feed_start = min((s_ for series in by_tag.values() for s_ in series), default=None)
     for h, series in by_tag.items():
         for s_, (e_, n) in series.items():
-            prior = sum(
-                m for t, (_, m) in series.items() if s_ - dt.timedelta(seconds=3600) <= t <= s_ - dt.timedelta(seconds=30)
-            )
+            # The 120 windows that ended before this one began.
+            earlier = [s_ - dt.timedelta(seconds=120 + 30 * i) for i in range(120)]
+            if earlier[-1] < feed_start:
+                continue
+            prior = sum(series[t][1] for t in earlier if t in series)
             base = prior / 120
             if n >= 5 and n >= 3 * base:
                 bursts.append((s_, e_, h, n, base))

@@ -141,7 +141,7 @@ def test_trending_stream_on_arrival_clock_with_tracked_phrases(spark):
 
 def test_trending_stream_counts_repeated_deliveries_once(spark):
     root = tempfile.mkdtemp(prefix="skein-dedup-")
-    # Made-up events: message 1000 + 1 is delivered twice, one with no id is kept as it is.
+    # Made-up events: message 1000 + 1 is delivered twice, one with no id does not count.
     first = _event(1, 0, "#x #y")
     again = (2, first[1] + dt.timedelta(seconds=3), first[2])
     no_id = (3, first[1], json.dumps({"text": "#x", "timestamp_ms": json.loads(first[2])["timestamp_ms"]}))
@@ -150,5 +150,16 @@ def test_trending_stream_counts_repeated_deliveries_once(spark):
     feed = read_feed_stream(spark, f"{root}/landing/*")
     start_trending(feed, f"{root}/counts", f"{root}/top", f"{root}/ckpt", trigger=NOW, deduplicate=True).awaitTermination()
     written = read_batches(spark, f"{root}/counts", COUNT_COLUMNS).collect()
-    assert {(r.hashtag, r.n) for r in written} == {("#x", 2), ("#y", 1)}
+    assert {(r.hashtag, r.n) for r in written} == {("#x", 1), ("#y", 1)}
     assert len(written) == 8
+
+
+def test_untracked_messages_close_windows(spark):
+    root = tempfile.mkdtemp(prefix="skein-tracked-")
+    # Made-up events: one tracked message, then half an hour of others.
+    chunk = [_event(1, 0, "Apache Spark #y")] + [_event(i, 60 * i, "plain #x") for i in range(2, 32)]
+    _land(spark, f"{root}/landing", chunk, 0)
+    feed = read_feed_stream(spark, f"{root}/landing/*")
+    start_trending(feed, f"{root}/counts", f"{root}/top", f"{root}/ckpt", trigger=NOW, phrases=("apache spark",)).awaitTermination()
+    written = read_batches(spark, f"{root}/counts", COUNT_COLUMNS).collect()
+    assert [(r.hashtag, r.n) for r in written] == [("#y", 1)] * 4
