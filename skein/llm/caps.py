@@ -42,15 +42,15 @@ def cap_filters(rows: np.ndarray, within: float) -> tuple[np.ndarray, np.ndarray
     return row[at], first[at] * CODEWORDS + second
 
 
-def compare_cell(rows: np.ndarray, filters: list[np.ndarray], here: int, weights: np.ndarray, parts: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+def compare_cell(rows: np.ndarray, filters: list[np.ndarray], here: int, weights: np.ndarray, parts: np.ndarray | None, least: float) -> tuple[np.ndarray, np.ndarray]:
     """For each row the weight of its links that this filter counts, and its first row of those it is connected to.
 
     A pair that shares several filters is counted at the smallest of them.
-    Where ``parts`` has two values, only pairs of different parts are compared.
+    With ``parts``, only pairs of different parts are compared.
     """
     linked = rows @ rows.T >= least
     np.fill_diagonal(linked, False)
-    if parts[0] != parts[-1]:
+    if parts is not None:
         linked &= parts[:, None] != parts[None, :]
     some = np.flatnonzero(linked.any(axis=1))
     counts, first = np.zeros(len(rows), np.int64), np.arange(len(rows))
@@ -122,7 +122,8 @@ def near_vectors(embeddings: DataFrame, least: float = 0.98, within: float = 0.0
             nodes, weights = table.column("node").to_numpy(), table.column("weight").to_numpy()
             filters = [np.array(f) for f in table.column("filters").to_pylist()]
             vectors = unit(matrix(table.column("embedding").combine_chunks()))
-            counts, first = compare_cell(vectors, filters, table.column("filter")[0].as_py(), weights, table.column("part").to_numpy(), least)
+            parts = table.column("part").to_numpy() if table.column("low")[0] != table.column("high")[0] else None
+            counts, first = compare_cell(vectors, filters, table.column("filter")[0].as_py(), weights, parts, least)
             hit = (counts > 0) | (first != np.arange(len(first)))
             if hit.any():
                 yield pa.RecordBatch.from_pydict({"a": nodes[hit], "b": nodes[first[hit]], "links": counts[hit]})
