@@ -8,6 +8,7 @@ the forward algorithm; a text's is the product over its words.
 
 from __future__ import annotations
 
+import functools
 import math
 import re
 from collections import Counter
@@ -126,7 +127,11 @@ class Identifier:
         while self.languages and (part := list(islice(found, 10_000))):
             if len(self.places) + len(part) > MOST_WORDS:  # common words came first; they stay
                 self.places = dict(islice(self.places.items(), MOST_WORDS // 2))
-            total += self.scores[[self._place(w) for w in part]].sum(0, dtype=np.float64)
+            places = list(map(self.places.get, part))
+            for i, place in enumerate(places):
+                if place is None:
+                    places[i] = self._place(part[i])
+            total += self.scores[places].sum(0, dtype=np.float64)
             count += len(part)
         if not count:
             return "und", 0.0
@@ -134,13 +139,21 @@ class Identifier:
         return self.languages[best], float(1 / np.exp(total - total[best]).sum())
 
 
+@functools.lru_cache(maxsize=1)
+def identifier(model: tuple) -> Identifier:
+    """One identifier for each Python worker, so its words serve all the worker's tasks."""
+    return Identifier({lang: dict(pieces) for lang, pieces in model})
+
+
 def language_of(model: Model) -> Callable[[Column], Column]:
     """A column function: from a text to a struct of ``lang`` and ``score``."""
 
+    frozen = tuple((lang, tuple(pieces.items())) for lang, pieces in model.items())
+
     @F.pandas_udf("lang string, score double")
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        identifier = Identifier(model)
+        known = identifier(frozen)
         for texts in batches:
-            yield pd.DataFrame([identifier(t) for t in texts], columns=["lang", "score"])
+            yield pd.DataFrame([known(t) for t in texts], columns=["lang", "score"])
 
     return identify
