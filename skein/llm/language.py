@@ -9,11 +9,10 @@ the forward algorithm; a text's is the product over its words.
 from __future__ import annotations
 
 import functools
-import math
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
-from itertools import islice
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched, islice
 
 import numpy as np
 import pandas as pd
@@ -25,6 +24,7 @@ WORDS = re.compile(r"[^\W\d_]{1,32}")
 LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = 1e-8  # of a character without a piece
 LONGEST = 12
+BASE = 0x9E3779B97F4A7C15  # of the pieces' polynomial hashes
 MOST_WORDS = 400_000
 Model = dict[str, dict[str, float]]
 
@@ -101,40 +101,58 @@ class Identifier:
     def __init__(self, model: Model):
         self.languages = list(model)
         floor = [min(m.values()) for m in model.values()]
-        self.pieces = {p: tuple(m.get(p, f) for m, f in zip(model.values(), floor, strict=True)) for p in set().union(*model.values())}
-        self.unknown = (UNKNOWN,) * len(model)
+        pieces = sorted(set().union(*model.values()))
+        # The last row is for a character without a piece, which lookups give the number -1.
+        self.chances = np.array([[m.get(p, f) for m, f in zip(model.values(), floor, strict=True)] for p in pieces] + [[UNKNOWN] * len(model)])
+        self.pieces = pd.Index([functools.reduce(lambda h, c: (h * BASE + ord(c)) % 2**64, p, 0) for p in pieces], dtype=np.uint64)
         self.places: dict[str, int] = {}
-        self.scores = np.zeros((MOST_WORDS + 1, len(model)), np.float32)
-
-    def word(self, word: str) -> list[float]:
-        """The word's log probability in each language."""
-        forward = [(1.0,) * len(self.languages)]
-        for into in _edges(word, self.pieces):
-            steps = [[a * b for a, b in zip(forward[i], self.pieces.get(p, self.unknown), strict=True)] for i, p in into]
-            forward.append(tuple(map(sum, zip(*steps, strict=True))))
-        return [math.log(max(p, 1e-300)) for p in forward[-1]]
-
-    def _place(self, word: str) -> int:
-        if (place := self.places.get(word)) is None:
-            place = self.places[word] = len(self.places)
-            self.scores[place] = self.word(word)
-        return place
-
-    def __call__(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its probability among all; ``und`` and 0 without letters or languages."""
-        total, count = np.zeros(len(self.languages)), 0
-        found = iter(words(text))
-        while self.languages and (part := list(islice(found, 10_000))):
-            if len(self.places) + len(part) > MOST_WORDS:  # common words came first; they stay
-                self.places = dict(islice(self.places.items(), MOST_WORDS // 2))
-            places = list(map(self.places.get, part))
-            for i, place in enumerate(places):
-                if place is None:
-                    places[i] = self._place(part[i])
-            total += self.scores[places].sum(0, dtype=np.float64)
-            count += len(part)
-        if not count:
-            return "und", 0.0
+        self.scores = np.zeros((MOST_WORDS, len(model)), np.float32)
+
+    def word_scores(self, found: Sequence[str]) -> np.ndarray:
+        """The log probabilities of words in each language, by the forward algorithm over all words at once."""
+        order = sorted(range(len(found)), key=lambda i: -len(found[i]))
+        lengths = np.array([len(found[i]) + 1 for i in order])
+        starts = np.cumsum(lengths) - lengths
+        letters = np.frombuffer("".join("▁" + found[i] for i in order).encode("utf-32-le"), np.uint32).astype(np.uint64)
+        # at[k][i] is the piece of k + 1 letters that starts at letter i.
+        at, hashes = [], np.zeros(len(letters), np.uint64)
+        for k in range(min(LONGEST, lengths[0])):
+            hashes = hashes[: len(letters) - k] * np.uint64(BASE) + letters[k:]
+            at.append(self.pieces.get_indexer(hashes))
+        forward = np.zeros((lengths[0] + 1, len(found), len(self.languages)))
+        forward[0] = 1
+        for end in range(1, lengths[0] + 1):
+            reach = starts[: np.searchsorted(-lengths, -end, side="right")] + end
+            for k in range(1, min(LONGEST, end) + 1):
+                piece = at[k - 1][reach - k]
+                row = np.flatnonzero((piece >= 0) | (k == 1))
+                forward[end, row] += forward[end - k, row] * self.chances[piece[row]]
+        scores = np.empty(forward.shape[1:])
+        scores[order] = np.log(np.maximum(forward[lengths, np.arange(len(found))], 1e-300))
+        return scores
+
+    def _learn(self, parts: list[tuple[str, ...]]) -> None:
+        """Keep the scores of new words."""
+        if len(self.places) + sum(map(len, parts)) > MOST_WORDS:  # common words came first; they stay
+            self.places = dict(islice(self.places.items(), MOST_WORDS // 2))
+        for new in batched([w for w in set().union(*parts) if w not in self.places], 20_000):
+            first = len(self.places)
+            self.scores[first : first + len(new)] = self.word_scores(new)
+            self.places.update(zip(new, range(first, first + len(new)), strict=True))
+
+    def __call__(self, texts: Iterable[str | None]) -> list[tuple[str, float]]:
+        """Each text's likeliest language and its probability among all; ``und`` and 0 without letters or languages."""
+        texts = list(texts)
+        totals, lettered = np.zeros((len(texts), len(self.languages))), set()
+        parts = ((row, part) for row, text in enumerate(texts if self.languages else []) for part in batched(words(text), 2_000))
+        for group in batched(parts, MOST_WORDS // 4_000):
+            self._learn([part for _, part in group])
+            for row, part in group:
+                totals[row] += self.scores[list(map(self.places.__getitem__, part))].sum(0, dtype=np.float64)
+                lettered.add(row)
+        return [self._best(total) if row in lettered else ("und", 0.0) for row, total in enumerate(totals)]
+
+    def _best(self, total: np.ndarray) -> tuple[str, float]:
         best = int(total.argmax())
         return self.languages[best], float(1 / np.exp(total - total[best]).sum())
 
@@ -154,6 +172,6 @@ def language_of(model: Model) -> Callable[[Column], Column]:
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = identifier(frozen)
         for texts in batches:
-            yield pd.DataFrame([known(t) for t in texts], columns=["lang", "score"])
+            yield pd.DataFrame(known(texts), columns=["lang", "score"])
 
     return identify

@@ -134,7 +134,8 @@ def test_language(spark):
 
 def test_forward_sums_all_segmentations():
     identifier = language.Identifier({"x": {"▁": 0.1, "a": 0.2, "b": 0.3, "▁a": 0.05, "ab": 0.07, "▁ab": 0.01}})
-    assert math.exp(identifier.word("ab")[0]) == pytest.approx(0.1 * 0.2 * 0.3 + 0.05 * 0.3 + 0.1 * 0.07 + 0.01)
+    chances = {"ab": 0.1 * 0.2 * 0.3 + 0.05 * 0.3 + 0.1 * 0.07 + 0.01, "b": 0.1 * 0.3, "aab": (0.1 * 0.2 + 0.05) * (0.2 * 0.3 + 0.07), "c": 0.1 * language.UNKNOWN}
+    assert np.exp(identifier.word_scores(list(chances))[:, 0]) == pytest.approx(list(chances.values()))
 
 
 def test_web_archives(spark):
