@@ -120,15 +120,17 @@ def in_filter(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def shared_lists(sets: DataFrame, percent: int) -> DataFrame:
-    """``shingle``, ``class``, ``n`` and ``indexed`` of the short lists with several entries.
+    """``shingle``, ``class``, ``n``, ``indexed`` and ``place`` of the short lists with several entries.
 
     Only for classes that stand in enough of them.  Two documents of sizes
     ``a <= b`` share ``t / (1 + t) * (a + b)`` shingles at least, so they meet in
     one of the shortest lists of the smaller one, fewer than those that the
-    larger one has to search: these are its ``indexed`` ones.
+    larger one has to search: these are its ``indexed`` ones.  ``place`` counts
+    the document's shorter lists.
     """
-    postings = sets.where("short is not null").select(F.explode("short").alias("shingle"))
-    shared = materialize(postings.groupBy("shingle").count().where("count > 1").select("shingle"), "jaccard-shared")
+    postings = sets.where("short is not null").select("class", F.explode("short").alias("shingle"))
+    several = F.min("class") != F.max("class")
+    shared = materialize(postings.groupBy("shingle").agg(several.alias("several")).where("several").select("shingle"), "jaccard-shared")
     table = bit_filter(shared.select(F.col("shingle").alias("key")))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,9 +145,10 @@ def shared_lists(sets: DataFrame, percent: int) -> DataFrame:
             place = np.arange(len(owners)) - np.searchsorted(owners, owners)
             kept &= place <= (n - -(-percent * n // 100))[owners]
             indexed = place <= (n - -(-2 * percent * n // (100 + percent)))[owners]
-            yield pa.RecordBatch.from_pydict({"class": batch.column(0).to_numpy()[owners[kept]], "shingle": shingles[kept], "n": n[owners[kept]], "indexed": indexed[kept]})
+            found = {"class": batch.column(0).to_numpy()[owners], "shingle": shingles, "n": n[owners], "indexed": indexed, "place": place}
+            yield pa.RecordBatch.from_pydict({name: column[kept] for name, column in found.items()})
 
-    schema = "class long, shingle long, n long, indexed boolean"
+    schema = "class long, shingle long, n long, indexed boolean, place long"
     likely = sets.where("short is not null").select("class", "n_shingles", "short").mapInArrow(keep, schema)
     return likely.join(shared, "shingle").distinct()
 
@@ -192,10 +195,28 @@ def _connected(members: DataFrame, links: DataFrame | None) -> DataFrame:
     else:
         found = members.join(materialize(components(links), "jaccard-components"), "node", "left").withColumn("component", F.coalesce("component", "node"))
     found = materialize(found, "jaccard-members")
-    split = found.groupBy("shingle").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.bool_or("indexed").alias("indexed")).where("a < b and indexed").select("shingle")
+    useful = F.bool_or("indexed") & F.bool_or("close")
+    split = found.groupBy("shingle").agg(F.min("component").alias("a"), F.max("component").alias("b"), useful.alias("useful")).where("a < b and useful").select("shingle")
     return materialize(found.join(materialize(split, "jaccard-split"), "shingle"), "jaccard-members")
 
 
+def _pairs_left(lists: DataFrame, percent: int) -> DataFrame:
+    """``a`` and ``b`` that meet in a list, are not connected yet and may be alike.
+
+    In the shortest list that two have in common, neither's shorter ones hold the
+    other.  These count against the pair, so one of two that are alike has few:
+    it is ``close``.  Documents that share only a passage have many, and are not paired.
+    """
+    one, other = (lists.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "component", "n", "indexed", "place", "close"))) for x in "ab")
+    smaller = (F.struct("n_a", "node_a") < F.struct("n_b", "node_b")) & (100 * F.col("n_a") >= percent * F.col("n_b"))
+    common = F.least(F.expr("n_a - place_a"), F.expr("n_b - place_b"))
+    alike = smaller & (F.col("component_a") != F.col("component_b")) & ((100 - percent) * common >= percent * F.expr("place_a + place_b"))
+    one = one.where("indexed_a")
+    sides = ((one.where("close_a"), other), (one.where("not close_a"), other.where("close_b")))
+    near, far = (a.join(b, "shingle").where(alike).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")) for a, b in sides)
+    return near.unionAll(far)
+
+
 def similar_documents(docs: DataFrame, percent: int = 75, words: int = 5) -> DataFrame:
     """For every document ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that links lead to.
 
@@ -207,13 +228,14 @@ def similar_documents(docs: DataFrame, percent: int = 75, words: int = 5) -> Dat
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sets = materialize(short_lists(docs, list_lengths(docs, words), words, percent), "jaccard-sets")
     classes = materialize(sets.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("node")).where("node is not null"), "jaccard-classes")
-    members = materialize(shared_lists(sets, percent).join(classes, "class").select("shingle", "node", "n", "indexed"), "jaccard-members")
+    close = 2 * percent * F.col("place") <= (100 - percent) * (F.col("n") - F.col("place"))
+    members = materialize(shared_lists(sets, percent).join(classes, "class").select("shingle", "node", "n", "indexed", "place", close.alias("close")), "jaccard-members")
     texts = materialize(candidate_sets(docs, members.select("node").distinct(), words), "jaccard-texts")
 
     links, rounds, before = None, 0, None
     open_lists = _connected(members, None)
     while True:
-        parts = open_lists.groupBy("shingle", "component").agg(F.count("*").alias("n"), F.count_if("indexed").alias("i"))
+        parts = open_lists.groupBy("shingle", "component").agg(F.count("*").alias("n"), F.count_if("close").alias("i"))
         in_list = parts.groupBy("shingle").agg(F.sum("n").alias("n"), (F.sum("n") * F.sum("i") - F.sum(F.col("n") * F.col("i"))).alias("pairs"))
         size = in_list.agg(F.sum("n").alias("members"), F.sum("pairs").alias("pairs")).first()
         if not size["members"]:
@@ -222,11 +244,11 @@ def similar_documents(docs: DataFrame, percent: int = 75, words: int = 5) -> Dat
         last = size["pairs"] <= 2 * size["members"] or (before is not None and size["pairs"] > 0.8 * before)
         before = size["pairs"]
         if last:
-            one, other = (open_lists.select("shingle", F.col("node").alias(x), F.col("component").alias(f"c{x}"), F.col("n").alias(f"n{x}"), F.col("indexed").alias(f"i{x}")) for x in "ab")
-            alike = (F.col("ca") != F.col("cb")) & (F.struct("na", "a") < F.struct("nb", "b")) & (100 * F.col("na") >= percent * F.col("nb"))
-            pairs = one.where("ia").join(other, (one["shingle"] == other["shingle"]) & alike).select("a", "b")
+            pairs = _pairs_left(open_lists, percent)
         else:
-            leaders = open_lists.groupBy("shingle").agg(F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(rounds))).alias("leader"))
+            # First the document with the least besides the list, which is like most others.
+            order = F.struct(~F.col("close"), F.lit(0) if rounds else F.col("place") / F.col("n"), F.xxhash64("node", F.lit(rounds)))
+            leaders = open_lists.groupBy("shingle").agg(F.min_by(F.struct("node", "component"), order).alias("leader"))
             pairs = open_lists.join(materialize(leaders, "jaccard-leaders"), "shingle").where("component != leader.component").select(F.col("leader.node").alias("a"), F.col("node").alias("b"))
         found = materialize(verified(pairs.distinct(), texts, percent), "jaccard-links")
         links = found if links is None else links.unionAll(found)
