@@ -4,6 +4,9 @@ A vector is represented by its nearest pivots in order.  Each pivot has an
 inverted file of the vectors that name it, with its place in their order.  A
 query adds up, over its own pivots' files, how well the places agree; that ranks
 vectors by Spearman's footrule.  The best are ranked again by inner product.
+
+Equal vectors are one entry with their smallest ids, so copies neither crowd out
+other vectors nor fill the pivots.
 """
 
 from __future__ import annotations
@@ -50,13 +53,18 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, pivots: int = 2
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` nearest by inner product.
 
     Both tables have ``vec_id`` and ``embedding``; a query does not find its own
-    id.  Null, zero and non-finite vectors take no part.  Ties go to the smaller
-    id.  The pivots are a sample of ``pivots`` vectors; every vector is indexed.
-    Of each block of vectors the best ``share`` by footrule is ranked exactly,
-    at least ``10 * k``.  Blocks of queries meet blocks of vectors, so memory
-    does not grow with either.
+    id.  Null, zero and non-finite vectors take no part; repeated rows count once.
+    Ties go to the smaller id.  The pivots are a sample of ``pivots`` different
+    vectors; every vector is indexed.  Of each block of different vectors the best
+    ``share`` by footrule is ranked exactly, at least ``10 * k``, with all that
+    agree as well as the last of them.  Blocks of queries meet blocks of vectors,
+    so memory does not grow with either.
     """
-    rows, asked = (materialize(t.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")), "nearest-rows") for t in (vectors, queries))
+    rows, asked = (t.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")) for t in (vectors, queries))
+    # One of the ids may be the query's own; no copy after the next k can be among its k nearest.
+    place = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    copies = rows.withColumn("place", place).where(F.col("place") <= k + 1).groupBy("embedding").agg(F.sort_array(F.collect_set("vec_id")).alias("vec_ids"))
+    rows, asked = materialize(copies.withColumn("vec_id", F.col("vec_ids")[0]), "nearest-rows"), materialize(asked, "nearest-queries")
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).collect()
     if not sample:
         return rows.select(F.col("vec_id").alias("query_id"), F.lit(0).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
@@ -68,16 +76,19 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, pivots: int = 2
         found = []
         if len(base) and len(wanted):
             base = base.sort_values("vec_id")
-            ids, values = base["vec_id"].to_numpy(), np.stack(base["embedding"])
+            ids, values = base["vec_ids"].to_numpy(), np.stack(base["embedding"])
             files = InvertedFiles(pivot_order(values, points, named), len(points))
             likely = min(len(ids), max(10 * k, int(share * len(ids))) + 1)
             targets = np.stack(wanted["embedding"])
             for query, target, order in zip(wanted["vec_id"], targets, pivot_order(targets, points, named), strict=True):
-                best = np.argpartition(-files.agreement(order), likely - 1)[:likely]
-                best = best[ids[best] != query]
+                agreement = files.agreement(order)
+                best = np.flatnonzero(agreement >= np.partition(agreement, -likely)[-likely])
                 scores = values[best] @ target
-                top = np.lexsort((ids[best], -scores))[:k]
-                found.append(pd.DataFrame({"query_id": query, "vec_id": ids[best][top], "score": scores[top]}))
+                first = np.lexsort((best, -scores))[: k + 1]
+                near, scores = np.concatenate(ids[best[first]]), np.repeat(scores[first], [len(i) for i in ids[best[first]]])
+                near, scores = near[near != query], scores[near != query]
+                top = np.lexsort((near, -scores))[:k]
+                found.append(pd.DataFrame({"query_id": query, "vec_id": near[top], "score": scores[top]}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
     def cells(table: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:

@@ -203,6 +203,20 @@ def test_nearest(spark):
     assert permutation.nearest(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_nearest_among_copies(spark):
+    r = np.random.default_rng(8)
+    vectors = r.normal(size=(900, 8))
+    vectors[1:60:3] = vectors[0] + r.normal(size=(20, 8)) * 0.3
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[::3] = vectors[0]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = permutation.nearest(table, table.where("vec_id < 60 or vec_id = 897"), k=5).orderBy("query_id", "rank").collect()
+    scores = {q: [math.fsum(v * vectors[q]) for v in vectors] for q in (*range(0, 60, 3), 897, *range(1, 60, 3))}
+    for q, score in scores.items():
+        best = sorted((i for i in range(900) if i != q), key=lambda i: (-score[i], i))[:5]
+        assert [x.vec_id for x in found if x.query_id == q] == best
+
+
 def test_similar_documents(docs):
     found = sorted(tuple(r) for r in jaccard.similar_documents(docs).collect())
     expected = [(1, 2, 1), (2, 2, 1), (2, 2, 1), (3, 0, 3), (4, 0, 4), (5, 2996, 5), (6, 2997, 5), (7, 1, 7)]
