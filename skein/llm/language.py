@@ -26,6 +26,10 @@ UNKNOWN = 1e-8  # of a character without a piece
 LONGEST = 12
 BASE = 0x9E3779B97F4A7C15  # of the pieces' polynomial hashes
 MOST_WORDS = 400_000
+# A text is foreign when its letters are this many times as surprising as usual in its likeliest language,
+FOREIGN = 2.5
+# and by this much more in all, so one key or rare name does not condemn a short text.
+SPARE = 100.0
 Model = dict[str, dict[str, float]]
 
 
@@ -72,6 +76,15 @@ def fit_pieces(texts: list[str], pieces: set[str], rounds: int = 3) -> dict[str,
     return chance
 
 
+def _sample(labelled: DataFrame, size: int) -> DataFrame:
+    """``lang`` and ``text`` of about ``size`` rows of each language."""
+    rows = labelled.where("lang is not null and text is not null").select("doc_id", "lang", "text")
+    sizes = rows.groupBy("lang").count().select("lang", (F.lit(float(size)) / F.col("count")).alias("_part"))
+    uniform = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / F.lit(float(2**53))
+    # One row for each language.
+    return rows.join(F.broadcast(sizes), "lang").where(uniform < F.col("_part")).select("lang", "text")
+
+
 def fit_languages(labelled: DataFrame, vocabulary_file: str, sample: int = 400) -> Model:
     """Learn every ``lang`` of ``labelled`` from about ``sample`` of its texts.
 
@@ -79,18 +92,13 @@ def fit_languages(labelled: DataFrame, vocabulary_file: str, sample: int = 400)
     depends on their ``doc_id`` alone.  The model has at most the vocabulary's
     size for each language.
     """
-    rows = labelled.where("lang is not null and text is not null").select("doc_id", "lang", "text")
-    sizes = rows.groupBy("lang").count().select("lang", (F.lit(float(sample)) / F.col("count")).alias("_part"))
-    uniform = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / F.lit(float(2**53))
-    # One row for each language.
-    rows = rows.join(F.broadcast(sizes), "lang").where(uniform < F.col("_part"))
 
     def fit(texts: pd.DataFrame) -> pd.DataFrame:
         found = fit_pieces(list(texts["text"]), vocabulary(vocabulary_file))
         return pd.DataFrame({"lang": texts["lang"].iloc[0], "piece": list(found), "chance": list(found.values())})
 
     model: Model = {}
-    for lang, piece, chance in rows.select("lang", "text").groupBy("lang").applyInPandas(fit, "lang string, piece string, chance double").collect():
+    for lang, piece, chance in _sample(labelled, sample).groupBy("lang").applyInPandas(fit, "lang string, piece string, chance double").collect():
         model.setdefault(lang, {})[piece] = chance
     return dict(sorted(model.items()))
 
@@ -140,21 +148,24 @@ class Identifier:
             self.scores[first : first + len(new)] = self.word_scores(new)
             self.places.update(zip(new, range(first, first + len(new)), strict=True))
 
-    def __call__(self, texts: Iterable[str | None]) -> list[tuple[str, float]]:
-        """Each text's likeliest language and its probability among all; ``und`` and 0 without letters or languages."""
+    def __call__(self, texts: Iterable[str | None]) -> list[tuple[str, float, int, float]]:
+        """Each text's likeliest language, its probability among all, the text's letters and their log probability in it.
+
+        ``und`` and zeros without letters or languages.
+        """
         texts = list(texts)
-        totals, lettered = np.zeros((len(texts), len(self.languages))), set()
+        totals, letters = np.zeros((len(texts), len(self.languages))), [0] * len(texts)
         parts = ((row, part) for row, text in enumerate(texts if self.languages else []) for part in batched(words(text), 2_000))
         for group in batched(parts, MOST_WORDS // 4_000):
             self._learn([part for _, part in group])
             for row, part in group:
                 totals[row] += self.scores[list(map(self.places.__getitem__, part))].sum(0, dtype=np.float64)
-                lettered.add(row)
-        return [self._best(total) if row in lettered else ("und", 0.0) for row, total in enumerate(totals)]
+                letters[row] += sum(map(len, part))
+        return [self._best(total, n) if n else ("und", 0.0, 0, 0.0) for total, n in zip(totals, letters, strict=True)]
 
-    def _best(self, total: np.ndarray) -> tuple[str, float]:
+    def _best(self, total: np.ndarray, letters: int) -> tuple[str, float, int, float]:
         best = int(total.argmax())
-        return self.languages[best], float(1 / np.exp(total - total[best]).sum())
+        return self.languages[best], float(1 / np.exp(total - total[best]).sum()), letters, float(total[best])
 
 
 @functools.lru_cache(maxsize=1)
@@ -164,14 +175,30 @@ def identifier(model: tuple) -> Identifier:
 
 
 def language_of(model: Model) -> Callable[[Column], Column]:
-    """A column function: from a text to a struct of ``lang`` and ``score``."""
+    """A column function: from a text to a struct of ``lang``, ``score``, ``letters`` and ``likelihood``."""
 
     frozen = tuple((lang, tuple(pieces.items())) for lang, pieces in model.items())
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, letters long, likelihood double")
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = identifier(frozen)
         for texts in batches:
-            yield pd.DataFrame(known(texts), columns=["lang", "score"])
+            yield pd.DataFrame(known(texts), columns=["lang", "score", "letters", "likelihood"])
 
     return identify
+
+
+def in_taught_language(labelled: DataFrame, model: Model, sample: int = 400) -> Callable[[Column], Column]:
+    """A column function: whether a text is in a language of ``model``, from what ``language_of`` found.
+
+    The likeliest language of a foreign text still explains it badly: its letters
+    are far less probable than those of the ``labelled`` texts in that language.
+    """
+    found = _sample(labelled, sample).select("lang", language_of(model)("text").alias("found")).where("found.letters > 0")
+    usual = found.groupBy("lang").agg(F.median(F.expr("found.likelihood / found.letters"))).collect()
+
+    def taught(found: Column) -> Column:
+        least = F.coalesce(*(F.when(found["lang"] == lang, F.lit(FOREIGN * each)) for lang, each in usual), F.lit(0.0))
+        return (found["letters"] > 0) & (found["likelihood"] >= least * found["letters"] - SPARE)
+
+    return taught

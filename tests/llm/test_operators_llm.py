@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from skein.llm import caps, id_files, jaccard, language, mixing, packing, permutation, shards, url_rules, warc
 from skein.llm.components import components
 from skein.llm.tokens import tokenizer_file
@@ -132,6 +133,17 @@ def test_language(spark):
     assert language.fit_languages(taught.limit(0), PIECES) == {}
 
 
+def test_pipeline_drops_languages_that_no_label_teaches(spark):
+    english, french = "the house and the garden of the old man", "la maison et le jardin du vieux monsieur"
+    rows = [(i, f"{text} {i}", lang) for i, (text, lang) in enumerate([(english, "en"), (french, "fr")] * 40)]
+    foreign = ["Все люди рождаются свободными и равными", "Wszyscy ludzie rodzą się wolni i równi w swojej godności", "12 !?", "", None]
+    docs = spark.createDataFrame(rows + [(100 + i, text, None) for i, text in enumerate(foreign)] + [(200, "the old garden", None)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [*range(80), 200]
+    assert corpus_pipeline.known_language(spark, docs.where("lang is null"), "").count() == 0
+
+
 def test_forward_sums_all_segmentations():
     identifier = language.Identifier({"x": {"▁": 0.1, "a": 0.2, "b": 0.3, "▁a": 0.05, "ab": 0.07, "▁ab": 0.01}})
     chances = {"ab": 0.1 * 0.2 * 0.3 + 0.05 * 0.3 + 0.1 * 0.07 + 0.01, "b": 0.1 * 0.3, "aab": (0.1 * 0.2 + 0.05) * (0.2 * 0.3 + 0.07), "c": 0.1 * language.UNKNOWN}
