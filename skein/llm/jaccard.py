@@ -1,10 +1,12 @@
 """Join documents whose sets of word shingles are alike.
 
-T-occurrence search: two documents with a Jaccard similarity of ``t`` share at
-least ``T = t * n`` of the ``n`` shingles of either.  Of a document's ``n``
-inverted lists the ``T - c`` longest can therefore be left aside: a partner must
-stand in ``c`` of the other, short lists, which are merged.  The long lists are
-only probed, by binary search, for the candidates found.
+Prefix and position filter: two documents with a Jaccard similarity of ``t``
+share at least ``T = t * n`` of the ``n`` shingles of either.  Of a document's
+``n`` inverted lists the ``T - c`` longest can therefore be left aside: a partner
+must stand in ``c`` of the other, short lists.  A document that shares fewer than
+``c`` of these with any others is left out.  Two that meet in one short list are
+candidates, unless their places in it rule a link out; the whole sets of
+candidates are compared.
 
 Documents with equal sets are one class and are searched once.  Only which
 classes are connected is asked for, so a list is not expanded into all its
@@ -32,7 +34,7 @@ SETS = "doc_id long, n_shingles long, class long, short array<long>"
 
 
 def needed(n: int | np.ndarray) -> int | np.ndarray:
-    """In how many short lists documents of ``n`` shingles or more must meet."""
+    """In how many short lists a document of ``n`` shingles must meet others to have a partner."""
     return 1 + n // 8
 
 
