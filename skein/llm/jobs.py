@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skein.llm.alignment import align, vocabulary_size, with_counts
 from skein.llm.caps import near_vectors
 from skein.llm.id_files import read_ids, write_ids
 from skein.llm.jaccard import similar_documents
 from skein.llm.language import fit_languages, language_of
+from skein.llm.merkle import digest_of, folded, prove, siblings_digest
 from skein.llm.mixing import apply_mix, letter_share, plan_mix, sampling_key, word_count
 from skein.llm.packing import pack, token_pieces
 from skein.llm.permutation import nearest
+from skein.llm.repeats import remove_repeats
 from skein.llm.shards import shard
 from skein.llm.tokens import tokenizer_file
 from skein.llm.url_rules import judge_urls
@@ -93,3 +98,32 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     vectors = _table(spark, data_dir, "embeddings")
     return nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A Merkle proof for every document, tried on its own text or, for a third of them, on one in lower case."""
+    docs = _table(spark, data_dir, "documents")
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    shown = digest_of(*fields, F.when(tampered, lower).otherwise(F.col("text")))
+    rows = docs.select("doc_id", "lang", digest_of(*fields, F.col("text")).alias("leaf"), shown.alias("shown"))
+    proved = prove(rows, F.col("lang"), F.col("doc_id"), F.col("leaf"))
+    proved = proved.withColumns({"proof_sha256": siblings_digest(F.col("path")), "folded_root": folded(F.col("shown"), F.col("path"))})
+    return proved.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 20 words and more that also stand earlier."""
+    found = remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers match in every document, and how usual their matches are."""
+    piece_model = tokenizer_file("piece_bpe_32k.model")
+    found = align(_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), piece_model)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    found = materialize(found.withColumn("groups_sha256", digest).drop("groups"), "aligned-tokens")
+    counted = with_counts(found, vocabulary_size(piece_model))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256")

@@ -21,39 +21,47 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def _powers(base: int, count: int) -> np.ndarray:
+def powers(base: int, count: int) -> np.ndarray:
+    """``base`` to the powers from 0, modulo 2**64."""
     powers = np.full(count, base, np.uint64)
     powers[:1] = 1
     return np.multiply.accumulate(powers)
 
 
-def shingle_sets(texts: list[str | None], words: int = 5) -> list[np.ndarray]:
-    """Each text's different shingles of ``words`` words, as sorted hashes.
+def word_hashes(texts: list[str | None], fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word of all texts, one text after another, and where each text's words end.
 
-    Words are runs without ASCII white space, with A-Z in lower case.  A text
-    with fewer words has its whole sequence as one shingle; one without words
-    or null has none.
+    Words are runs without ASCII white space; ``fold`` takes A-Z in lower case.
     """
-    data = [(t or "").encode(errors="surrogatepass").lower() for t in texts]
-    raw = np.frombuffer(b" " + b" ".join(data) + b" ", np.uint8)
+    data = [(t or "").encode(errors="surrogatepass") for t in texts]
+    raw = np.frombuffer(b" " + b" ".join(d.lower() for d in data) + b" " if fold else b" " + b" ".join(data) + b" ", np.uint8)
     ends_of_texts = np.cumsum([len(d) + 1 for d in data])
     turns = np.flatnonzero(np.diff(SPACE[raw])) + 1
     starts, ends = turns[::2], turns[1::2]
     # A word's hash is a polynomial in its bytes: a difference of running sums, shifted to the word's start.
-    sums = np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * _powers(BASE, len(raw)))
-    hashes = mix((sums[ends - 1] - sums[starts - 1]) * _powers(pow(BASE, -1, 2**64), len(raw))[starts])
-    bounds = np.searchsorted(starts, ends_of_texts).tolist()
+    sums = np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(raw)))
+    hashes = mix((sums[ends - 1] - sums[starts - 1]) * powers(pow(BASE, -1, 2**64), len(raw))[starts])
+    return hashes, np.searchsorted(starts, ends_of_texts)
+
+
+def shingle_sets(texts: list[str | None], words: int = 5) -> list[np.ndarray]:
+    """Each text's different shingles of ``words`` words, as sorted hashes.
+
+    A-Z counts as lower case.  A text with fewer words has its whole sequence as
+    one shingle; one without words or null has none.
+    """
+    hashes, bounds = word_hashes(texts)
     rows = len(hashes) - words + 1
     joined = np.zeros(max(rows, 0), np.uint64)
     for k in range(words if rows > 0 else 0):
         joined += hashes[k : k + rows] * (ODD[k % 5] + np.uint64(2 * (k // 5)))
     joined, found, first = mix(joined), [], 0
-    for last in bounds:
+    for last in bounds.tolist():
         if last - first >= words:
             found.append(np.unique(joined[first : last - words + 1]))
         elif last > first:
             short = hashes[first:last]
-            found.append(mix((short * ODD[: len(short)] if len(short) <= 5 else short * _powers(BASE, len(short))).sum(keepdims=True) + np.uint64(len(short))))
+            found.append(mix((short * ODD[: len(short)] if len(short) <= 5 else short * powers(BASE, len(short))).sum(keepdims=True) + np.uint64(len(short))))
         else:
             found.append(np.zeros(0, np.uint64))
         first = last

@@ -26,14 +26,16 @@ class TextEncoder:
     Tokenizers cut a text at white space and between letters and punctuation
     before they look up tokens, so a word's ids do not depend on its
     neighbours.  Texts with a special token's string or a separator control
-    character, where that cut differs, are encoded whole.
+    character, where that cut differs, are encoded whole.  With ``plain``, special
+    tokens' strings are ordinary text.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, plain: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = plain
         self.vocabulary_size = self.tokenizer.get_vocab_size()
         self.whole = (*SEPARATORS, *(t.content for t in self.tokenizer.get_added_tokens_decoder().values()))
         # Plain words skip the normalizer and the pre-tokenizer: these say what the two make of each letter.
@@ -65,9 +67,9 @@ class TextEncoder:
 
 
 @functools.lru_cache(maxsize=2)
-def encoder(path: str) -> TextEncoder:
+def encoder(path: str, plain: bool = False) -> TextEncoder:
     """One encoder for each Python worker, so its words serve all the worker's tasks."""
-    return TextEncoder(path)
+    return TextEncoder(path, plain)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
