@@ -4,7 +4,7 @@ A window is a run of consecutive words.  Most windows occur once, so a count-min
 sketch comes first: every task counts its windows in a few cells each, the counts
 of all tasks are added, and a window with a small cell in any row is known to be
 unique.  Cells can only count too much, so no repeated window is lost.  The
-second pass groups the other windows exactly, by 128-bit hashes, to find each
+second pass groups the other windows exactly, by 96-bit hashes, to find each
 one's first place.
 
 Equal windows have equal anchors: the shorter run of words in them with the
@@ -28,7 +28,7 @@ from skein.session import materialize
 
 CHUNK = 2**16
 MOST_CELLS = 2**29  # in each row: 128 MB for the sketch in a Python worker
-SPANS = "first long, second long, doc_id long, check long, start int, end int, known boolean"
+SPANS = "first long, second int, doc_id long, check int, start int, length int, known boolean"
 FIRST_DOCUMENT = -(2**63)  # stands for a null doc_id
 
 
@@ -137,7 +137,7 @@ def repeated_cells(docs: DataFrame, words: int, bits: int, block: int) -> np.nda
 def candidate_windows(docs: DataFrame, table: np.ndarray, words: int, bits: int, block: int) -> DataFrame:
     """The first place in a block of texts of each window that may be repeated, and what the block itself shows to be repeated.
 
-    The latter are spans without hashes to compare: ``first`` and ``second`` are their own place.
+    The latter are ``known`` and meet no others: ``first`` and ``second`` are their own place.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,11 +163,17 @@ def candidate_windows(docs: DataFrame, table: np.ndarray, words: int, bits: int,
             opens = np.ones(len(later), bool)
             opens[1:] = (text[later[1:]] != text[later[:-1]]) | (start[later[1:]] > start[later[:-1]] + words)
             opened, closed = later[opens], later[np.append(opens[1:], True)[: len(later)]]
-            rows, ends = np.concatenate([firsts, opened]), start[np.concatenate([firsts, closed])] + words
-            own = np.stack([doc_id[opened] ^ check[opened], -1 - start[opened]])
-            names = np.concatenate([hashes[:, firsts].view(np.int64), own], axis=1)
-            columns = {"first": names[0], "second": names[1], "doc_id": doc_id[rows], "check": check[rows], "start": start[rows].astype(np.int32), "end": ends.astype(np.int32)}
-            found = pa.RecordBatch.from_pydict(columns | {"known": np.arange(len(rows)) >= len(firsts)})
+            rows = np.concatenate([firsts, opened])
+            columns = {
+                "first": np.concatenate([hashes[0, firsts].view(np.int64), doc_id[opened] ^ start[opened]]),
+                "second": np.concatenate([hashes[1, firsts], start[opened].view(np.uint64)]).astype(np.uint32).view(np.int32),
+                "doc_id": doc_id[rows],
+                "check": check[rows].astype(np.int32),
+                "start": start[rows].astype(np.int32),
+                "length": (start[np.concatenate([firsts, closed])] + words - start[rows]).astype(np.int32),
+                "known": np.arange(len(rows)) >= len(firsts),
+            }
+            found = pa.RecordBatch.from_pydict(columns)
             yield from (found.slice(i, 50_000) for i in range(0, found.num_rows, 50_000))
 
     return docs.select("doc_id", "check", "text").mapInArrow(find, SPANS)
@@ -189,7 +195,7 @@ def _without(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Data
         yield pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
 
 
-def remove_repeats(docs: DataFrame, words: int = 20, block: int = 16_000_000) -> DataFrame:
+def remove_repeats(docs: DataFrame, words: int = 20, block: int = 4_000_000) -> DataFrame:
     """``docs`` with ``text`` cut down to its kept words, ``n_words`` before and ``n_removed``.
 
     A word goes if a window of ``words`` words over it also starts earlier: in a
@@ -202,7 +208,7 @@ def remove_repeats(docs: DataFrame, words: int = 20, block: int = 16_000_000) ->
     pass through; those named like the new ones are replaced.
     """
     docs = docs.drop("n_words", "n_removed")
-    doc_id, check = F.coalesce(F.col("doc_id").cast("long"), F.lit(FIRST_DOCUMENT)), F.crc32("text")
+    doc_id, check = F.coalesce(F.col("doc_id").cast("long"), F.lit(FIRST_DOCUMENT)), F.hash("text")
     keyed = docs.where("text is not null").select(doc_id.alias("doc_id"), check.alias("check"), "text")
     size = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(max(size // 8, CHUNK).bit_length(), MOST_CELLS.bit_length() - 1)
@@ -210,7 +216,7 @@ def remove_repeats(docs: DataFrame, words: int = 20, block: int = 16_000_000) ->
     # A block of texts passes on one place of a window, so a group has no more rows than there are blocks.
     place = F.struct("doc_id", "check", "start")
     later = found.withColumn("_first", F.min(place).over(Window.partitionBy("first", "second"))).where(F.col("known") | (F.col("_first") != place))
-    span = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
+    span = F.shiftleft(F.col("start").cast("long"), 32) + F.col("start") + F.col("length")
     spans = materialize(later.groupBy("doc_id", "check").agg(F.collect_list(span).alias("spans")), "repeats-spans")
     rows = docs.select(doc_id.alias("doc_id"), check.alias("check"), F.struct("*").alias("row"))
     kept = rows.join(spans, ["doc_id", "check"], "left").select("row", _without("row.text", "spans").alias("kept"))
