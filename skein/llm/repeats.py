@@ -27,6 +27,7 @@ from skein.llm.shingles import BASE, BYTES_AT_ONCE, ODD, mix, powers, word_hashe
 from skein.session import materialize
 
 CHUNK = 2**16
+CELLS_AT_ONCE = 4_000_000
 MOST_CELLS = 2**29  # in each row: 128 MB for the sketch in a Python worker
 SPANS = "first long, second int, doc_id long, check int, start int, length int, known boolean"
 FIRST_DOCUMENT = -(2**63)  # stands for a null doc_id
@@ -104,24 +105,34 @@ def repeated_cells(docs: DataFrame, words: int, bits: int, block: int) -> np.nda
     each, by chunks of the sketch.
     """
 
+    def chunks(held: list[np.ndarray]) -> pa.RecordBatch:
+        cells = np.sort(np.concatenate(held))
+        found, firsts = np.unique(cells // CHUNK, return_index=True)
+        parts = np.split((cells % CHUNK).astype(np.uint16), firsts[1:])
+        return pa.RecordBatch.from_pydict({"chunk": pa.array(found, pa.int32()), "cells": pa.array([p.tobytes() for p in parts], pa.binary())})
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for _, texts in _blocks(batches, block):
             windows = Windows(texts, words)
-            if not len(windows.place):
-                continue
-            # Neighbouring windows often share an anchor: each place counts once.
-            cells = np.sort(np.concatenate(windows.cells(np.unique(windows.anchor), bits)))
-            chunks, firsts = np.unique(cells // CHUNK, return_index=True)
-            parts = np.split((cells % CHUNK).astype(np.uint16), firsts[1:])
-            yield pa.RecordBatch.from_pydict({"chunk": pa.array(chunks, pa.int32()), "cells": pa.array([p.tobytes() for p in parts], pa.binary())})
+            if len(windows.place):
+                # Neighbouring windows often share an anchor: each place counts once.
+                held += windows.cells(np.unique(windows.anchor), bits)
+            if sum(map(len, held)) > CELLS_AT_ONCE:
+                yield chunks(held)
+                held = []
+        if held:
+            yield chunks(held)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[int, np.ndarray] = {}
         for batch in batches:
             for chunk, cells in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                table = counts.setdefault(chunk, np.zeros(CHUNK, np.uint8))
-                table += np.minimum(np.bincount(np.frombuffer(cells.as_buffer(), np.uint16), minlength=CHUNK), 2).astype(np.uint8)
-                np.minimum(table, 2, out=table)
+                table, cells = counts.setdefault(chunk, np.zeros(CHUNK, np.uint8)), np.frombuffer(cells.as_buffer(), np.uint16)
+                # The cells are sorted: one that counts again follows itself.
+                again = cells[1:][cells[1:] == cells[:-1]]
+                table[cells] = np.minimum(table[cells] + 1, 2)
+                table[again] = 2
         if counts:
             yield pa.RecordBatch.from_pydict({"chunk": pa.array(counts, pa.int32()), "cells": pa.array([np.packbits(t >= 2).tobytes() for t in counts.values()], pa.binary())})
 
