@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from skein.functions.parsing import with_computed
 from skein.functions.text import normalized_tag, space_pieces, words
 
-WINDOW_LENGTH = "120 seconds"
-WINDOW_SLIDE = "30 seconds"
+WINDOW_SECONDS = 120
+SLIDE_SECONDS = 30
 TOP_K = 10
 # The phrases the feed is tracked for.
 TRACKED_PHRASES = ("hadoop", "big data", "apache spark", "apache flink", "data science", "analytics")
@@ -88,17 +88,32 @@ def extract_hashtags(messages: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- windows
 
 
-def _windowed_counts(occ: DataFrame, time_col: str, key: str, length: str, slide: str) -> DataFrame:
-    timed = occ.where(F.col(time_col).isNotNull())
-    counts = timed.groupBy(F.window(time_col, length, slide).alias("w"), key).agg(F.count(F.lit(1)).alias("n"))
-    return counts.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), key, "n"
-    )
+def _windowed_counts(occ: DataFrame, key: str, length: int, slide: int) -> DataFrame:
+    """Rows per sliding window on ``event_time`` and ``key``, for stored tables.
+
+    Windows overlap, so a row lies in several.  Rows are counted once, by the
+    slot of ``slide`` seconds they fall in, and each window adds up its slots.
+    """
+    if length % slide:
+        raise ValueError(f"a window of {length} s is not made of whole slots of {slide} s")
+    slot = F.floor(F.unix_seconds("event_time") / slide) * slide
+    slots = occ.where(F.col("event_time").isNotNull()).groupBy(slot.alias("_slot"), key).agg(F.count(F.lit(1)).alias("n"))
+    starts = F.explode(F.sequence(F.col("_slot") - (length - slide), F.col("_slot"), F.lit(slide).cast("bigint")))
+    counts = slots.select(starts.alias("_start"), key, "n").groupBy("_start", key).agg(F.sum("n").alias("n"))
+    start = F.col("_start")
+    return counts.select(F.timestamp_seconds(start).alias("window_start"), F.timestamp_seconds(start + length).alias("window_end"), key, "n")
+
+
+def hashtag_window_counts(occurrences: DataFrame, length: int = WINDOW_SECONDS, slide: int = SLIDE_SECONDS) -> DataFrame:
+    """Occurrences per sliding window of ``length`` seconds on event time and hashtag."""
+    return _windowed_counts(occurrences, "hashtag", length, slide)
 
 
-def hashtag_window_counts(occurrences: DataFrame, length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE) -> DataFrame:
-    """Occurrences per sliding window on event time and hashtag."""
-    return _windowed_counts(occurrences, "event_time", "hashtag", length, slide)
+def hashtag_window_stream(occurrences: DataFrame, length: int = WINDOW_SECONDS, slide: int = SLIDE_SECONDS) -> DataFrame:
+    """The same counts over a stream: a window's rows appear once the watermark on ``event_time`` has passed its end."""
+    window = F.window("event_time", f"{length} seconds", f"{slide} seconds")
+    counts = occurrences.where(F.col("event_time").isNotNull()).groupBy(window.alias("w"), "hashtag").agg(F.count(F.lit(1)).alias("n"))
+    return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "hashtag", "n")
 
 
 def rank_hashtags(counts: DataFrame, k: int | None = TOP_K) -> DataFrame:
@@ -151,7 +166,7 @@ def hashtag_totals(occurrences: DataFrame) -> DataFrame:
 
 def tracked_phrase_window_counts(
     messages: DataFrame, phrases: Sequence[str] = TRACKED_PHRASES,
-    length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE,
+    length: int = WINDOW_SECONDS, slide: int = SLIDE_SECONDS,
 ) -> DataFrame:
     """Messages mentioning each tracked phrase per sliding window on event time."""
     m = _with_words(messages.where(F.col("event_time").isNotNull()))
@@ -159,15 +174,15 @@ def tracked_phrase_window_counts(
         F.array(*[F.when(cond, F.lit(p)) for p, cond in _phrase_conditions(F.col("_words"), phrases)])
     )
     hits = m.select("event_time", F.explode(matched).alias("phrase"))
-    return _windowed_counts(hits, "event_time", "phrase", length, slide)
+    return _windowed_counts(hits, "phrase", length, slide)
 
 
 def normalized_hashtag_window_counts(
-    occurrences: DataFrame, length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE
+    occurrences: DataFrame, length: int = WINDOW_SECONDS, slide: int = SLIDE_SECONDS
 ) -> DataFrame:
     """Window counts after folding case and cutting trailing punctuation (``#Spark:`` is ``spark``)."""
     tags = occurrences.select("event_time", normalized_tag("hashtag").alias("tag")).where(F.col("tag") != "")
-    return _windowed_counts(tags, "event_time", "tag", length, slide)
+    return _windowed_counts(tags, "tag", length, slide)
 
 
 def repeated_deliveries(messages: DataFrame) -> DataFrame:

@@ -167,3 +167,20 @@ def country_ranking_all_events(medals: DataFrame) -> DataFrame:
     )
     w = Window.partitionBy("sport", "year").orderBy(F.col("medals").desc())
     return totals.withColumn("rank", F.rank().over(w).cast("int"))
+
+
+def athlete_identities(medals: DataFrame) -> DataFrame:
+    """Each medal row with ``born``, which tells apart athletes of one name and country.
+
+    An athlete's birth year follows from a row's age up to one year.  So rows
+    belong together while their birth years, in order, rise by no more than one;
+    ``born`` is the first of them.  Rows without name, country, year or age have
+    none.  Only the different birth years of a name are put in order, however
+    many rows it has.
+    """
+    rows = medals.select("line_no", F.trim("athlete").alias("athlete"), F.trim("country").alias("country"), (F.col("year") - F.col("age")).alias("_year"))
+    years = rows.where("athlete is not null and country is not null and _year is not null").select("athlete", "country", "_year").distinct()
+    in_order = Window.partitionBy("athlete", "country").orderBy("_year")
+    starts = F.when(F.coalesce(F.col("_year") - F.lag("_year").over(in_order) > 1, F.lit(True)), F.col("_year"))
+    people = years.withColumn("_start", starts).withColumn("born", F.last("_start", ignorenulls=True).over(in_order)).drop("_start")
+    return rows.join(people, ["athlete", "country", "_year"], "left").select("line_no", "athlete", "country", "born")

@@ -23,10 +23,14 @@ def _version_key() -> list:
 
 
 def latest_versions(posts: DataFrame) -> DataFrame:
-    """One row per non-null id: its latest version."""
+    """One row per non-null id: its latest version.
+
+    ``posts`` may have fewer columns; ``line_no``, ``id`` and
+    ``last_activity_date`` decide which version is the latest.
+    """
     keyed = posts.where(F.col("id").isNotNull())
-    best = keyed.groupBy("id").agg(F.max(F.struct(*_version_key(), *[F.col(c) for c in POST_COLUMNS if c != "id"])).alias("v"))
-    return best.select(*[(F.col("id") if c == "id" else F.col(f"v.{c}").alias(c)) for c in POST_COLUMNS])
+    best = keyed.groupBy("id").agg(F.max(F.struct(*_version_key(), *[F.col(c) for c in posts.columns if c != "id"])).alias("v"))
+    return best.select(*[(F.col("id") if c == "id" else F.col(f"v.{c}").alias(c)) for c in posts.columns])
 
 
 def merge_posts(current: DataFrame, batch: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skein.operators import hashtags as ops
+from skein.plans.ingest import ingested
 from skein.session import pin_utc
 from skein.sources.raw import read_raw
 from skein.sources.tweets import parse_tweets
@@ -17,7 +18,7 @@ def load_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ingest_tweets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every feed event that is one JSON object, as a typed message; keep-alives dropped."""
-    return load_messages(spark, base_dir)
+    return ingested(spark, base_dir, "tweets")
 
 
 def tweet_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:

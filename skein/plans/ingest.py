@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.session import pin_utc
+from skein.session import job_folder, pin_utc
 from skein.sources.medals import MEDAL_COLUMNS, tag_medals
 from skein.sources.passengers import PASSENGER_COLUMNS, tag_passengers
 from skein.sources.posts import POST_COLUMNS, tag_posts
@@ -39,17 +39,25 @@ QUARANTINE_COLUMNS = {
 }
 
 
+def ingest_table(spark: SparkSession, base_dir: str, out_dir: str, name: str) -> str:
+    """Parse one raw table of ``base_dir`` once and write it, good rows and quarantine, under ``out_dir/<name>``."""
+    pin_utc(spark)
+    raw_name, tag, partition_by = TYPED_TABLES[name]
+    status = F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("quarantined"))
+    tagged = tag(read_raw(spark, base_dir, raw_name)).withColumn("status", status)
+    return write_table(tagged, f"{out_dir}/{name}", partition_by=("status", *partition_by))
+
+
 def ingest_all(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
     """Parse every raw table of ``base_dir`` once and write it under ``out_dir/<name>``."""
-    pin_utc(spark)
-    written = {}
-    for name, (raw_name, tag, partition_by) in TYPED_TABLES.items():
-        tagged = tag(read_raw(spark, base_dir, raw_name))
-        status = F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("quarantined"))
-        written[name] = write_table(
-            tagged.withColumn("status", status), f"{out_dir}/{name}", partition_by=("status", *partition_by)
-        )
-    return written
+    return {name: ingest_table(spark, base_dir, out_dir, name) for name in TYPED_TABLES}
+
+
+def ingested(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Write a typed table and its quarantine to a new folder for job state and return the good rows."""
+    folder = job_folder(spark, f"ingest-{name}")
+    ingest_table(spark, base_dir, folder, name)
+    return read_typed(spark, folder, name)
 
 
 def read_typed(spark: SparkSession, out_dir: str, name: str) -> DataFrame:

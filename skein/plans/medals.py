@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skein.operators import medals as ops
-from skein.session import pin_utc
+from skein.plans.ingest import ingested
+from skein.session import materialize, pin_utc
 from skein.sources.medals import parse_medals
 from skein.sources.raw import read_raw
 
@@ -17,7 +18,7 @@ def load_medals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ingest_medals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every medal line as a typed row."""
-    return load_medals(spark, base_dir)
+    return ingested(spark, base_dir, "medals")
 
 
 def medal_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -68,12 +69,14 @@ def young_gold_athlete_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def gold_at_minimum_age(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gold rows at the lowest positive age found anywhere in the list."""
-    return ops.gold_at_minimum_age(load_medals(spark, base_dir))
+    # The rows and their minimum come from the same parse: write it once.
+    return ops.gold_at_minimum_age(materialize(load_medals(spark, base_dir), "medals"))
 
 
 def youngest_gold_per_sport_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """The youngest gold medallists of each sport and year, ties kept."""
-    return ops.youngest_gold_per_sport_year(load_medals(spark, base_dir))
+    # The rows and their minimum come from the same parse: write it once.
+    return ops.youngest_gold_per_sport_year(materialize(load_medals(spark, base_dir), "medals"))
 
 
 def entries_by_country_year_sport(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -103,7 +106,8 @@ def country_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def leading_country(spark: SparkSession, base_dir: str) -> DataFrame:
     """The country or countries with the most wrestling medals at the 2012 games."""
-    return ops.leading_country(load_medals(spark, base_dir))
+    # The rows and the best value come from the same parse: write it once.
+    return ops.leading_country(materialize(load_medals(spark, base_dir), "medals"))
 
 
 def athlete_career_totals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -114,3 +118,8 @@ def athlete_career_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 def country_ranking_all_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rank of every country within each sport and year by medals won."""
     return ops.country_ranking_all_events(load_medals(spark, base_dir))
+
+
+def athlete_identities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each medal row with the birth year that tells its athlete from namesakes of the same country."""
+    return ops.athlete_identities(materialize(load_medals(spark, base_dir).select("line_no", "athlete", "country", "year", "age"), "medals-names"))

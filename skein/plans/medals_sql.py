@@ -108,7 +108,18 @@ SELECT sport, year, country, medals,
        CAST(rank() OVER (PARTITION BY sport, year ORDER BY medals DESC) AS INTEGER) AS rank
 FROM totals"""
 
+ATHLETE_IDENTITIES_SQL = MEDAL_ROWS + """
+, named AS (SELECT line_no, trim(athlete, ' ') AS athlete, trim(country, ' ') AS country, year - age AS born FROM medals),
+years AS (SELECT DISTINCT athlete, country, born FROM named WHERE athlete IS NOT NULL AND country IS NOT NULL AND born IS NOT NULL),
+starts AS (SELECT *, born - lag(born) OVER (PARTITION BY athlete, country ORDER BY born) <= 1 AS joined FROM years)
+SELECT line_no, athlete, country,
+       (SELECT max(s.born) FROM starts s
+        WHERE s.athlete = n.athlete AND s.country = n.country AND s.born <= n.born AND s.joined IS NOT TRUE) AS born
+FROM named n
+"""
+
 MEDAL_SQL = {
+    "athlete_identities": ATHLETE_IDENTITIES_SQL,
     "ingest_medals": INGEST_MEDALS_SQL,
     "medal_quarantine": MEDAL_QUARANTINE_SQL,
     "entries_per_year": ENTRIES_PER_YEAR_SQL,

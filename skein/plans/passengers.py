@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skein.operators import passengers as ops
-from skein.session import pin_utc
+from skein.operators.survival import fit_survival, survival_chance
+from skein.plans.ingest import ingested
+from skein.session import materialize, pin_utc
 from skein.sources.passengers import parse_passengers
 from skein.sources.raw import read_raw
 
@@ -17,7 +20,7 @@ def load_passengers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ingest_passengers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every passenger line as a typed row."""
-    return load_passengers(spark, base_dir)
+    return ingested(spark, base_dir, "passengers")
 
 
 def passenger_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -64,3 +67,10 @@ def young_male_survivor_count(spark: SparkSession, base_dir: str) -> DataFrame:
 def survival_rate_by_class_sex(spark: SparkSession, base_dir: str) -> DataFrame:
     """Passengers, survivors and survival rate per class and sex (known outcome only)."""
     return ops.survival_rate_by_class_sex(load_passengers(spark, base_dir))
+
+
+def survival_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The chance of survival of every fifth passenger, learned from the others."""
+    passengers = materialize(load_passengers(spark, base_dir), "passengers")
+    held_out = F.col("passenger_id") % 5 == 0
+    return survival_chance(fit_survival(passengers.where(~held_out)), passengers.where(held_out))

@@ -9,10 +9,14 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skein.operators import duplicates, members, tags, threads
 from skein.operators import posts as ops
 from skein.operators.upsert import latest_versions
-from skein.session import materialize, pin_utc
+from skein.plans.ingest import ingested
+from skein.session import job_folder, materialize, pin_utc
+from skein.sources.post_table import current_posts, merge_batch
 from skein.sources.posts import parse_posts
 from skein.sources.raw import read_raw
 
@@ -27,7 +31,7 @@ def load_posts(spark: SparkSession, base_dir: str, columns: Iterable[str] | None
 
 def ingest_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every well-formed post line of the dump as a typed row."""
-    return load_posts(spark, base_dir)
+    return ingested(spark, base_dir, "posts")
 
 
 def post_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -177,12 +181,57 @@ def answer_count_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.answer_count_mismatches(materialize(load_posts(spark, base_dir, cols), "posts-answers"))
 
 
-def upsert_posts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The posts table holding, per post id, only its latest exported version."""
-    return latest_versions(load_posts(spark, base_dir))
+def upsert_posts(spark: SparkSession, base_dir: str, batches: int = 2) -> DataFrame:
+    """A posts table after merging the dump into it in consecutive batches of lines: each post's latest version."""
+    pin_utc(spark)
+    lines, table = read_raw(spark, base_dir, "post_dump"), job_folder(spark, "posts-table")
+    first, last = lines.agg(F.min("line_no"), F.max("line_no")).first()
+    step = ((last or 0) - (first or 0)) // batches + 1
+    for i in range(batches if first is not None else 0):
+        start = first + i * step
+        merge_batch(parse_posts(lines.where(F.col("line_no").between(start, start + step - 1)))[0], table)
+    return current_posts(spark, table)
 
 
 def posts_per_owner(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts, questions and answers per owner, with the owner's share of all posts."""
     # The counts and their total read the same narrow columns: parse once, write them once.
     return ops.posts_per_owner(materialize(load_posts(spark, base_dir, ("owner_user_id", "post_type_id")), "posts-owners"))
+
+
+def load_current_posts(spark: SparkSession, base_dir: str, columns: Iterable[str]) -> DataFrame:
+    """The latest version of every post, parsed once and written with these columns only."""
+    narrow = load_posts(spark, base_dir, ("id", "last_activity_date", *columns))
+    return materialize(latest_versions(narrow), "posts-current")
+
+
+def question_threads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every question with the list of its answers, the accepted one first."""
+    cols = ("post_type_id", "accepted_answer_id", "parent_id", "owner_user_id", "creation_date", "score", "title", "tags", "body")
+    return threads.question_threads(load_current_posts(spark, base_dir, cols))
+
+
+def orphaned_answers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Answers that no thread shows, as they name no question of the dump."""
+    return threads.orphaned_answers(load_current_posts(spark, base_dir, Q + ("parent_id",)))
+
+
+def related_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tags used together on questions, how often and how closely."""
+    return tags.related_tags(load_current_posts(spark, base_dir, Q + ("tags",)))
+
+
+def tag_experts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten leading answerers of every tag."""
+    cols = Q + ("accepted_answer_id", "parent_id", "owner_user_id", "score", "tags")
+    return tags.tag_experts(load_current_posts(spark, base_dir, cols))
+
+
+def duplicate_questions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Questions whose title shares half of all words or more with an earlier question's."""
+    return duplicates.duplicate_questions(load_current_posts(spark, base_dir, Q + ("title",)).where("post_type_id = 1"))
+
+
+def contributor_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many members still post in the months after they joined, per month of joining."""
+    return members.contributor_retention(load_current_posts(spark, base_dir, ("owner_user_id", "creation_date")))

@@ -40,6 +40,7 @@ POST_FIELDS: list[tuple[str, str, str]] = [
     ("tags", "Tags", "array<string>"),
 ]
 POST_COLUMNS = ["line_no"] + [name for name, _, _ in POST_FIELDS]
+POST_SCHEMA = ", ".join(["line_no bigint", *(f"{name} {kind}" for name, _, kind in POST_FIELDS)])
 
 CORRUPT = "_corrupt_record"
 XML_OPTIONS = {

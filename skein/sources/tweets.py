@@ -11,6 +11,8 @@ text.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,10 +30,7 @@ FEED_SCHEMA = T.StructType(
 
 # Every field is read as text: Spark renders a number or an object as its JSON
 # text, so a value of an unexpected type never voids the rest of the record.
-# An event is read as the first of two elements.  Only if the last one, which is
-# ours, stands where it was put did the body hold one whole object.
-_END = "end-of-body"
-_TOP_LEVEL = T.StructType([T.StructField(n, T.StringType()) for n in ("id", "text", "timestamp_ms", _END)])
+TOP_LEVEL = ("id", "text", "timestamp_ms")
 # Strict RFC 8259 parsing: no single quotes, NaN, raw control characters,
 # leading zeros, comments or unquoted names.
 JSON_OPTIONS = {
@@ -51,18 +50,22 @@ def tag_tweets(feed: DataFrame) -> DataFrame:
     """Every non-blank event as a typed message plus ``reason`` (NULL when good) and its ``bad_body``.
 
     ``bad_body`` keeps the raw body of a quarantined event only.  Works the
-    same on a batch or a streaming DataFrame.
+    same on a batch or a streaming DataFrame.  ``feed`` has ``body``; its other
+    columns, such as ``seq`` and ``arrived_at``, pass through.
     """
     events = feed.where(~F.col("body").rlike(KEEP_ALIVE_RE))
-    wrapped = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit(f',{{"{_END}":"1"}}]')), T.ArrayType(_TOP_LEVEL), JSON_OPTIONS)
-    parsed = with_computed(events.select("seq", "arrived_at", "body"), _doc=wrapped)
+    # An event is read as the first of two elements.  Only if the second, whose
+    # name no body can know, stands where it was put did the body hold one whole object.
+    end = f"end-{uuid.uuid4().hex}"
+    schema = T.ArrayType(T.StructType([T.StructField(n, T.StringType()) for n in (*TOP_LEVEL, end)]))
+    wrapped = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit(f',{{"{end}":"1"}}]')), schema, JSON_OPTIONS)
+    parsed = with_computed(events, _doc=wrapped)
     doc = F.col("_doc")
     top, last = F.get(doc, 0), F.get(doc, 1)
-    ok = doc.isNotNull() & (F.size(doc) == 2) & top.isNotNull() & top[_END].isNull() & last[_END].isNotNull()
+    ok = doc.isNotNull() & (F.size(doc) == 2) & top.isNotNull() & last[end].isNotNull()
     millis = strict_integer(top["timestamp_ms"], "bigint")
     return parsed.select(
-        "seq",
-        "arrived_at",
+        *(c for c in feed.columns if c != "body"),
         strict_integer(top["id"], "bigint").alias("id"),
         # Milliseconds to microseconds with an overflow check: an absurd value
         # becomes NULL instead of failing the job.

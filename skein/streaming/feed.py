@@ -1,8 +1,8 @@
 """Continuous jobs over the message feed.
 
-The collector lands feed rows ``(seq, arrived_at, body)`` as Parquet files in
-a landing folder, in ``seq`` order.  Two jobs read it with Structured
-Streaming:
+The collector lands events in a folder, in the order they arrive: bare bodies as
+text files, or feed rows ``(seq, arrived_at, body)`` as Parquet files.  Two jobs
+read it with Structured Streaming:
 
 * ``start_message_ingest`` appends the typed messages (and quarantined
   bodies) of each micro-batch to the messages table;
@@ -27,16 +27,18 @@ from pyspark.sql.streaming import StreamingQuery
 from skein.operators.hashtags import (
     blank_untracked,
     TOP_K,
-    WINDOW_LENGTH,
-    WINDOW_SLIDE,
+    SLIDE_SECONDS,
+    WINDOW_SECONDS,
     extract_hashtags,
-    hashtag_window_counts,
+    hashtag_window_stream,
     rank_hashtags,
 )
 from skein.sources.tweets import FEED_SCHEMA, MESSAGE_COLUMNS, parse_tweets, tag_tweets
 
 DEFAULT_TRIGGER = {"processingTime": "1 second"}
 LATENESS = "2 minutes"
+SEPARATOR = "\x1e"
+EVENT_END = f"{SEPARATOR}\n"
 
 
 def read_feed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -47,6 +49,25 @@ def read_feed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
     return reader.parquet(landing_dir)
 
 
+def write_event_files(bodies: DataFrame, folder: str) -> None:
+    """Append event bodies to ``folder`` as plain text files.
+
+    Each body ends in a record separator (U+001E) and a line feed, so it may hold
+    line breaks.  JSON text cannot hold a record separator; one in a broken body
+    is written with a dot behind it, which tells it from an end.
+    """
+    escaped = F.replace(F.col("body"), F.lit(SEPARATOR), F.lit(f"{SEPARATOR}."))
+    bodies.select(escaped.alias("body")).write.mode("append").option("lineSep", EVENT_END).text(folder)
+
+
+def read_event_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Text event files as a stream of bodies, each exactly as it was sent, oldest files first."""
+    reader = spark.readStream.option("lineSep", EVENT_END)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.text(folder).select(F.replace(F.col("value"), F.lit(f"{SEPARATOR}."), F.lit(SEPARATOR)).alias("body"))
+
+
 def _batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
@@ -59,19 +80,20 @@ def read_batches(spark: SparkSession, root: str, columns: list[str]) -> DataFram
 def start_message_ingest(
     feed: DataFrame, messages_dir: str, quarantine_dir: str, checkpoint_dir: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Append each micro-batch's typed messages and quarantined bodies."""
+    """Append each micro-batch's typed messages and quarantined bodies.
+
+    ``feed`` is a stream of event bodies, with or without ``seq`` and ``arrived_at``.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # Parse the batch once; both outputs read the same tagged rows.
         tagged = tag_tweets(batch).persist()
         try:
             good = F.col("reason").isNull()
-            tagged.where(good).select(*MESSAGE_COLUMNS).write.mode("overwrite").parquet(
-                _batch_folder(messages_dir, batch_id)
-            )
-            tagged.where(~good).select("seq", "arrived_at", F.col("bad_body").alias("body")).write.mode(
-                "overwrite"
-            ).parquet(_batch_folder(quarantine_dir, batch_id))
+            tagged.where(good).drop("reason", "bad_body").write.mode("overwrite").parquet(_batch_folder(messages_dir, batch_id))
+            delivery = [c for c in batch.columns if c != "body"]
+            bad = tagged.where(~good).select(*delivery, F.col("bad_body").alias("body"))
+            bad.write.mode("overwrite").parquet(_batch_folder(quarantine_dir, batch_id))
         finally:
             tagged.unpersist()
 
@@ -86,8 +108,8 @@ def start_message_ingest(
 def windowed_hashtag_counts(
     feed: DataFrame,
     lateness: str = LATENESS,
-    length: str = WINDOW_LENGTH,
-    slide: str = WINDOW_SLIDE,
+    length: int = WINDOW_SECONDS,
+    slide: int = SLIDE_SECONDS,
     clock: str = "event",
     phrases: Sequence[str] | None = None,
     deduplicate: bool = False,
@@ -103,7 +125,8 @@ def windowed_hashtag_counts(
     state it needs is bounded by the watermark.  Messages without an id do
     not count then.
     """
-    messages = parse_tweets(feed)[0]
+    # A message without a text has no hashtag, but its event time closes windows like any other's.
+    messages = parse_tweets(feed)[0].withColumn("text", F.coalesce("text", F.lit("")))
     if phrases:
         messages = blank_untracked(messages, phrases)
     if clock == "arrival":
@@ -115,7 +138,7 @@ def windowed_hashtag_counts(
         key = F.coalesce(F.col("id").cast("string"), F.concat(F.lit("seq:"), F.col("seq").cast("string")))
         timed = timed.withColumn("text", F.when(F.col("id").isNotNull(), F.col("text")).otherwise(""))
         timed = timed.withColumn("_message", key).dropDuplicatesWithinWatermark(["_message"]).drop("_message")
-    return hashtag_window_counts(extract_hashtags(timed), length, slide)
+    return hashtag_window_stream(extract_hashtags(timed), length, slide)
 
 
 def start_trending(
@@ -158,6 +181,6 @@ def start_trending(
 COUNT_COLUMNS = ["window_start", "window_end", "hashtag", "n"]
 TOP_COLUMNS = ["window_start", "window_end", "rank", "hashtag", "n"]
 __all__ = [
-    "MESSAGE_COLUMNS", "COUNT_COLUMNS", "TOP_COLUMNS", "read_feed_stream", "read_batches",
+    "MESSAGE_COLUMNS", "COUNT_COLUMNS", "TOP_COLUMNS", "read_feed_stream", "read_event_stream", "write_event_files", "read_batches",
     "start_message_ingest", "start_trending", "windowed_hashtag_counts",
 ]

@@ -194,6 +194,60 @@ def _nulls_last_asc(v):
     return (v is None, v or 0)
 
 
+def similarity(one, other):
+    return len(one & other) / len(one | other)
+
+
+def duplicate_answers(titles, threshold=0.5):
+    """Of ``(id, title)`` pairs, those with an alike earlier title: the first of the most similar ones."""
+    sets = sorted((i, frozenset(re.findall(r"\w+", t.lower()))) for i, t in titles if t is not None)
+    found = []
+    for n, (i, one) in enumerate(sets):
+        best = max(((similarity(one, other), -j) for j, other in sets[:n] if one and other), default=(0, 0))
+        if best[0] >= threshold:
+            found.append((i, -best[1], best[0]))
+    return found
+
+
+def current_post_answers(posts):
+    """Answers to the questions about the latest version of every post."""
+    a, q = {}, {p["id"]: p for p in _q(posts)}
+    replies = [p for p in posts if p["post_type_id"] == 2]
+    of = defaultdict(list)
+    for p in replies:
+        of[p["parent_id"]].append(p)
+    a["orphaned_answers"] = [(p["id"], p["parent_id"]) for p in replies if p["parent_id"] not in q]
+    a["question_threads"] = []
+    for p in q.values():
+        order = sorted(of[p["id"]], key=lambda r: (r["id"] != p["accepted_answer_id"], r["score"] is None, -(r["score"] or 0), r["id"]))
+        shown = [tuple(r[c] for c in ("id", "owner_user_id", "creation_date", "score", "body")) + (r["id"] == p["accepted_answer_id"],) for r in order]
+        a["question_threads"].append((p["id"], p["creation_date"], p["title"], p["tags"], p["body"], shown))
+    uses, pairs, experts = Counter(), Counter(), defaultdict(lambda: [0, 0, 0])
+    for p in q.values():
+        tags = sorted(set(p["tags"] or []))
+        uses.update(tags)
+        pairs.update((x, y) for i, x in enumerate(tags) for y in tags[i + 1 :])
+        for r in of[p["id"]]:
+            for tag in tags if r["owner_user_id"] is not None else []:
+                e = experts[tag, r["owner_user_id"]]
+                e[0] += r["id"] == p["accepted_answer_id"]
+                e[1] += 1
+                e[2] += r["score"] or 0
+    a["related_tags"] = [(x, y, n, n / (uses[x] + uses[y] - n)) for (x, y), n in pairs.items()]
+    a["tag_experts"] = []
+    for tag in {t for t, _ in experts}:
+        order = sorted((-e[0], -e[2], -e[1], owner) for (t, owner), e in experts.items() if t == tag)
+        a["tag_experts"] += [(tag, rank, owner, -acc, -n, -score) for rank, (acc, score, n, owner) in enumerate(order[:10], 1)]
+    a["duplicate_questions"] = duplicate_answers([(p["id"], p["title"]) for p in q.values()])
+    months = defaultdict(set)
+    for p in posts:
+        if p["owner_user_id"] is not None and p["creation_date"] is not None:
+            months[p["owner_user_id"]].add((p["creation_date"].year, p["creation_date"].month))
+    active = Counter((min(m), 12 * (y - min(m)[0]) + n - min(m)[1]) for m in months.values() for y, n in m)
+    a["contributor_retention"] = [("%04d-%02d" % c, since, active[c, 0], n, n / active[c, 0]) for (c, since), n in active.items()]
+    return a
+
+
 def post_answers(posts):
     q = _q(posts)
     a = {}
@@ -297,6 +351,7 @@ def post_answers(posts):
         if p["id"] not in latest or key > latest[p["id"]][0]:
             latest[p["id"]] = (key, p)
     a["upsert_posts"] = [tuple(p.values()) for _, p in latest.values()]
+    a |= current_post_answers([p for _, p in latest.values()])
     owners = defaultdict(lambda: [0, 0, 0])
     for p in posts:
         o = owners[p["owner_user_id"]]
@@ -362,8 +417,24 @@ def _str_key(v):
     return (v is None, (v or "").encode("utf-8"))
 
 
+def identities(ms):
+    """Medal rows with the first birth year of the person they belong to."""
+    def trim(v):
+        return None if v is None else v.strip(" ")
+
+    rows = [(m["line_no"], trim(m["athlete"]), trim(m["country"]), None if None in (m["year"], m["age"]) else m["year"] - m["age"]) for m in ms]
+    years, found = defaultdict(set), []
+    for _, athlete, country, year in rows:
+        years[athlete, country].add(year)
+    for line_no, athlete, country, year in rows:
+        while year is not None and year - 1 in years[athlete, country]:
+            year -= 1
+        found.append((line_no, athlete, country, None if None in (athlete, country) else year))
+    return found
+
+
 def medal_answers(ms):
-    a = {}
+    a = {"athlete_identities": identities(ms)}
     a["entries_per_year"] = list(Counter(m["year"] for m in ms).items())
     ath = defaultdict(set)
     for m in ms:

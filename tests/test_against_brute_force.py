@@ -21,7 +21,8 @@ POST_JOBS = [
     "tag_counts", "tagged_questions_by_score", "tagged_questions_in_range", "tagged_count_in_year",
     "avg_hours_to_accepted_answer", "avg_hours_to_accepted_answer_by_month", "avg_hours_to_accepted_answer_by_tag",
     "questions_per_month_by_tag", "unanswered_by_tag", "dangling_accepted_answers", "answer_count_mismatches",
-    "upsert_posts", "posts_per_owner",
+    "upsert_posts", "posts_per_owner", "question_threads", "orphaned_answers", "related_tags", "tag_experts",
+    "duplicate_questions", "contributor_retention",
 ]
 PASSENGER_JOBS = [
     "avg_age_by_survival", "sex_age_bands", "survivor_sex_age_bands", "embarkation_counts", "survivors_by_class",
@@ -32,7 +33,7 @@ MEDAL_JOBS = [
     "top_gold_athletes", "young_gold_count", "young_gold_athlete_count", "gold_at_minimum_age",
     "youngest_gold_per_sport_year", "entries_by_country_year_sport", "medallists_by_country_year_sport",
     "entries_per_sport", "medallists_per_sport", "country_ranking", "leading_country", "athlete_career_totals",
-    "country_ranking_all_events",
+    "country_ranking_all_events", "athlete_identities",
 ]
 FEED_JOBS = [
     "tracked_messages", "extract_hashtags", "hashtag_window_counts", "top_hashtags_per_window",

@@ -73,3 +73,11 @@ def test_a_hot_missing_answer_is_split(spark):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_a_body_cannot_pass_for_the_reader_s_own_end(spark):
+    """Made-up bodies: one that closes the reader's list itself, one whose field has an odd name."""
+    bodies = ['{"id":1},{"end-of-body":"1"}] junk', '{"id":2,"end-of-body":"x"}', '{"id":3}] ', '{"id":4},{"id":5}']
+    feed = spark.createDataFrame([(i, None, b) for i, b in enumerate(bodies)], "seq long, arrived_at timestamp, body string")
+    good, bad = parse_tweets(feed)
+    assert [r.id for r in good.collect()] == [2] and sorted(r.seq for r in bad.collect()) == [0, 2, 3]

@@ -16,9 +16,11 @@ from skein.streaming.feed import (
     MESSAGE_COLUMNS,
     TOP_COLUMNS,
     read_batches,
+    read_event_stream,
     read_feed_stream,
     start_message_ingest,
     start_trending,
+    write_event_files,
 )
 
 T0 = dt.datetime(2026, 3, 1, 1, 0, 0)
@@ -163,3 +165,38 @@ def test_untracked_messages_close_windows(spark):
     start_trending(feed, f"{root}/counts", f"{root}/top", f"{root}/ckpt", trigger=NOW, phrases=("apache spark",)).awaitTermination()
     written = read_batches(spark, f"{root}/counts", COUNT_COLUMNS).collect()
     assert [(r.hashtag, r.n) for r in written] == [("#y", 1)] * 4
+
+
+def test_a_message_without_text_closes_windows(spark):
+    root = tempfile.mkdtemp(prefix="skein-stream-")
+    for i, event in enumerate([_event(1, 0, "#x"), _event(2, 900, None), _event(3, 901, None)]):
+        _land(spark, f"{root}/landing", [event], i)
+    feed = read_feed_stream(spark, f"{root}/landing/*", files_per_batch=1)
+    start_trending(feed, f"{root}/counts", f"{root}/top", f"{root}/checkpoint", trigger=NOW).awaitTermination()
+    assert [(r.hashtag, r.n) for r in read_batches(spark, f"{root}/counts", COUNT_COLUMNS).collect()] == [("#x", 1)] * 4
+
+
+def test_event_files_that_arrive_during_a_run_and_after_a_stop(spark):
+    """Made-up event bodies, some broken on purpose, come through once each, whatever they hold."""
+    root = tempfile.mkdtemp(prefix="skein-events-")
+    good = [json.dumps({"id": i, "text": f"line\n#{i}", "timestamp_ms": "0"}, indent=i % 3) for i in range(12)]
+    bad = ["cut {", "\x1e", "a\x1e\nb", "\x1e.\x1e", "{}\x1e", "\r\n{\r", "{} {}"]
+    bodies = [*good, *bad, "", " \n", good[0]]
+
+    def land(part):
+        write_event_files(spark.createDataFrame([(b,) for b in part], "body string").coalesce(2), f"{root}/landing")
+
+    def start(trigger):
+        return start_message_ingest(read_event_stream(spark, f"{root}/landing"), f"{root}/out", f"{root}/bad", f"{root}/checkpoint", trigger)
+
+    land(bodies[:5])
+    running = start({"processingTime": "200 milliseconds"})
+    running.processAllAvailable()
+    land(bodies[5:14])
+    running.processAllAvailable()
+    running.stop()
+    land(bodies[14:])
+    start(NOW).awaitTermination()
+    messages = read_batches(spark, f"{root}/out", ["id", "text"])
+    assert sorted(map(tuple, messages.collect())) == sorted([(i, f"line\n#{i}") for i in range(12)] + [(0, "line\n#0")])
+    assert sorted(r.body for r in read_batches(spark, f"{root}/bad", ["body"]).collect()) == sorted(bad)
