@@ -13,7 +13,6 @@ a row.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skein.llm.tokens import encoder
+from skein.llm.tokens import TextEncoder
+from skein.llm.worker import kept
 
 PIECE = 2**16
 TEXT_AT_ONCE = 1_000_000
@@ -67,7 +67,7 @@ class Aligner:
     def __init__(self, a_file: str, b_file: str):
         from sentencepiece import SentencePieceProcessor
 
-        self.a, self.b = encoder(a_file, True), SentencePieceProcessor(model_file=b_file)
+        self.a, self.b = TextEncoder(a_file, True), SentencePieceProcessor(model_file=b_file)
         letters = _letters_of_bytes()
         entries = sorted(self.a.tokenizer.get_vocab(with_added_tokens=True).items(), key=lambda e: e[1])
         self.a_bytes = [bytes(map(letters.__getitem__, token)) for token, _ in entries]
@@ -122,10 +122,9 @@ class Aligner:
         return pa.RecordBatch.from_pydict(columns)
 
 
-@functools.lru_cache(maxsize=1)
 def aligner(a_file: str, b_file: str) -> Aligner:
     """One aligner for each Python worker."""
-    return Aligner(a_file, b_file)
+    return kept(Aligner, a_file, b_file)
 
 
 def align(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:

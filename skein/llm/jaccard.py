@@ -1,17 +1,17 @@
 """Join documents whose sets of word shingles are alike.
 
-Prefix and position filter: two documents with a Jaccard similarity of ``t``
-share at least ``T = t * n`` of the ``n`` shingles of either.  Of a document's
-``n`` inverted lists the ``T - c`` longest can therefore be left aside: a partner
-must stand in ``c`` of the other, short lists.  A document that shares fewer than
-``c`` of these with any others is left out.  Two that meet in one short list are
-candidates, unless their places in it rule a link out; the whole sets of
-candidates are compared.
+T-occurrence search: two documents with a Jaccard similarity of ``t`` share at
+least ``T = t * n`` of the ``n`` shingles of either, so each occurs in ``T`` of the
+other's inverted lists.  The ``T - c`` longest lists are left aside at first.  A
+partner must occur ``c`` times in the other, short ones; occurrences there are
+counted, and only for documents that reach ``c`` are the long lists probed.
 
 Documents with equal sets are one class and are searched once.  Only which
 classes are connected is asked for, so a list is not expanded into all its
-pairs: its members are compared with one leader, then with another, and at last
-each with those that no link connects to it yet.
+pairs.  Its members are compared with one leader, then with another.  Jaccard
+distance is a metric: two members whose distances to a leader differ by more than
+a link allows are not alike.  Only the pairs that are left, neither connected nor
+ruled out, are compared themselves.
 """
 
 from __future__ import annotations
@@ -70,12 +70,16 @@ def list_lengths(docs: DataFrame, words: int) -> np.ndarray:
     return table
 
 
+def by_list_length(shingles: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Names of the shingles that sort by their lists' lengths, so all documents agree on which of two lists is the shorter."""
+    length = lengths[(shingles % np.uint64(SLOTS)).astype(np.int64)].astype(np.uint64)
+    return (length << np.uint64(57)) | (shingles >> np.uint64(7))
+
+
 def short_lists(docs: DataFrame, lengths: np.ndarray, words: int, percent: int) -> DataFrame:
     """Each document's number of shingles, its class, and the shingles of its short lists.
 
-    Those stand with the first document of a class that a task meets only.  A
-    shingle is named by its list's length and its hash, so all documents agree
-    on which of two lists is the shorter.
+    Those stand with the first document of a class that a task meets only.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,8 +94,7 @@ def short_lists(docs: DataFrame, lengths: np.ndarray, words: int, percent: int)
             name = int((shingles.sum(dtype=np.uint64) + np.uint64(n)).astype(np.int64)) if n else None
             if n and name not in seen:
                 seen.add(name)
-                length = lengths[(shingles % np.uint64(SLOTS)).astype(np.int64)].astype(np.uint64)
-                ordered = (length << np.uint64(57)) | (shingles >> np.uint64(7))
+                ordered = by_list_length(shingles, lengths)
                 merged = n - -(-percent * n // 100) + needed(n)
                 short = np.sort(np.partition(ordered, merged - 1)[:merged]).astype(np.int64)
                 held += merged
@@ -155,8 +158,8 @@ def shared_lists(sets: DataFrame, percent: int) -> DataFrame:
     return likely.join(shared, "shingle").distinct()
 
 
-def candidate_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """``node``, ``n`` and the sorted shingle hashes of the documents that ``wanted`` lists."""
+def candidate_sets(docs: DataFrame, wanted: DataFrame, lengths: np.ndarray, words: int) -> DataFrame:
+    """``node`` and the shingles, those with short lists first, of the documents that ``wanted`` lists."""
     table = bit_filter(wanted.select(F.col("node").alias("key")))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,33 +168,45 @@ def candidate_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
                 yield batch.filter(pa.array(in_filter(table, batch.column(0).to_numpy())))
 
         for node, shingles in document_sets(likely(), words):
-            yield pa.RecordBatch.from_pydict({"node": pa.array([node], pa.int64()), "shingles": pa.array([shingles.tobytes()], pa.binary())})
+            yield pa.RecordBatch.from_pydict({"node": pa.array([node], pa.int64()), "shingles": pa.array([np.sort(by_list_length(shingles, lengths)).tobytes()], pa.binary())})
 
     found = docs.where("doc_id is not null").mapInArrow(find, "node long, shingles binary")
     return found.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("shingles").alias("shingles"))
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs ``a``, ``b`` that are alike, by probing one's shingles in the other's."""
+def compared(pairs: DataFrame, sets: DataFrame, percent: int, measure: bool) -> DataFrame:
+    """The pairs ``a``, ``b`` with ``alike`` and their distance ``apart``; without ``measure`` the alike ones only.
+
+    Counts in how many short lists of the smaller document the other one occurs,
+    then probes the long lists if it can still reach the overlap needed.
+    """
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def occurrences(few: np.ndarray, many: np.ndarray) -> int:
+            return int((many[np.minimum(np.searchsorted(many, few), len(many) - 1)] == few).sum())
+
         for batch in batches:
-            kept = []
+            alike, apart = [], []
             for left, right in zip(batch.column(2), batch.column(3), strict=True):
                 few, many = sorted((np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right)), key=len)
-                both = int((many[np.minimum(np.searchsorted(many, few), len(many) - 1)] == few).sum())
-                kept.append(100 * both >= percent * (len(few) + len(many) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+                least = -(-percent * (len(few) + len(many)) // (100 + percent))
+                short = min(len(few), len(few) - least + needed(len(few)))
+                both = occurrences(few[:short], many)
+                if measure or both + len(few) - short >= least:
+                    both += occurrences(few[short:], many)
+                alike.append(both >= least)
+                apart.append(1 - both / (len(few) + len(many) - both))
+            found = pa.RecordBatch.from_pydict({"a": batch.column(0), "b": batch.column(1), "alike": pa.array(alike, pa.bool_()), "apart": pa.array(apart, pa.float64())})
+            yield found if measure else found.filter(found.column("alike"))
 
     with_left = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
     with_both = with_left.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
-    size = F.octet_length
-    possible = 100 * F.least(size("left"), size("right")) >= percent * F.greatest(size("left"), size("right"))
-    return with_both.where(possible).select("a", "b", "left", "right").mapInArrow(probe, "a long, b long")
+    return with_both.select("a", "b", "left", "right").mapInArrow(probe, "a long, b long, alike boolean, apart double")
 
 
 def _connected(members: DataFrame, links: DataFrame | None) -> DataFrame:
     """``members`` with the component of each node, of lists that still hold several."""
+    members = members.drop("component")
     if links is None:
         found = members.withColumn("component", F.col("node"))
     else:
@@ -207,12 +222,15 @@ def _pairs_left(lists: DataFrame, percent: int) -> DataFrame:
 
     In the shortest list that two have in common, neither's shorter ones hold the
     other.  These count against the pair, so one of two that are alike has few:
-    it is ``close``.  Documents that share only a passage have many, and are not paired.
+    it is ``close``.  Documents that share only a passage have many, and are not
+    paired, nor are two whose distances to a leader of the list are too different.
     """
-    one, other = (lists.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "component", "n", "indexed", "place", "close"))) for x in "ab")
+    one, other = (lists.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "component", "n", "indexed", "place", "close", "apart"))) for x in "ab")
     smaller = (F.struct("n_a", "node_a") < F.struct("n_b", "node_b")) & (100 * F.col("n_a") >= percent * F.col("n_b"))
     common = F.least(F.expr("n_a - place_a"), F.expr("n_b - place_b"))
     alike = smaller & (F.col("component_a") != F.col("component_b")) & ((100 - percent) * common >= percent * F.expr("place_a + place_b"))
+    far = F.zip_with("apart_a", "apart_b", lambda x, y: F.coalesce(F.abs(x - y) > 1 - percent / 100 + 1e-9, F.lit(False)))
+    alike &= ~F.array_contains(far, True)
     one = one.where("indexed_a")
     sides = ((one.where("close_a"), other), (one.where("not close_a"), other.where("close_b")))
     near, far = (a.join(b, "shingle").where(alike).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")) for a, b in sides)
@@ -228,11 +246,12 @@ def similar_documents(docs: DataFrame, percent: int = 75, words: int = 5) -> Dat
     component, as is one with a null ``doc_id``.  Repeated rows stay.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    sets = materialize(short_lists(docs, list_lengths(docs, words), words, percent), "jaccard-sets")
+    lengths = list_lengths(docs, words)
+    sets = materialize(short_lists(docs, lengths, words, percent), "jaccard-sets")
     classes = materialize(sets.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("node")).where("node is not null"), "jaccard-classes")
     close = 2 * percent * F.col("place") <= (100 - percent) * (F.col("n") - F.col("place"))
-    members = materialize(shared_lists(sets, percent).join(classes, "class").select("shingle", "node", "n", "indexed", "place", close.alias("close")), "jaccard-members")
-    texts = materialize(candidate_sets(docs, members.select("node").distinct(), words), "jaccard-texts")
+    members = materialize(shared_lists(sets, percent).join(classes, "class").select("shingle", "node", "n", "indexed", "place", close.alias("close"), F.expr("cast(array() as array<double>)").alias("apart")), "jaccard-members")
+    texts = materialize(candidate_sets(docs, members.select("node").distinct(), lengths, words), "jaccard-texts")
 
     links, rounds, before = None, 0, None
     open_lists = _connected(members, None)
@@ -251,12 +270,16 @@ def similar_documents(docs: DataFrame, percent: int = 75, words: int = 5) -> Dat
             # First the document with the least besides the list, which is like most others.
             order = F.struct(~F.col("close"), F.lit(0) if rounds else F.col("place") / F.col("n"), F.xxhash64("node", F.lit(rounds)))
             leaders = open_lists.groupBy("shingle").agg(F.min_by(F.struct("node", "component"), order).alias("leader"))
-            pairs = open_lists.join(materialize(leaders, "jaccard-leaders"), "shingle").where("component != leader.component").select(F.col("leader.node").alias("a"), F.col("node").alias("b"))
-        found = materialize(verified(pairs.distinct(), texts, percent), "jaccard-links")
-        links = found if links is None else links.unionAll(found)
+            open_lists = open_lists.join(materialize(leaders, "jaccard-leaders"), "shingle").withColumn("a", F.col("leader.node"))
+            pairs = open_lists.where("component != leader.component").select("a", F.col("node").alias("b"))
+        found = materialize(compared(pairs.distinct(), texts, percent, not last), "jaccard-compared")
+        alike = found.where("alike").select("a", "b")
+        links = alike if links is None else links.unionAll(alike)
         if last:
             break
-        open_lists = _connected(members, links)
+        distances = found.select("a", F.col("b").alias("node"), F.col("apart").alias("_apart"))
+        measured = open_lists.join(distances, ["a", "node"], "left").withColumn("apart", F.concat("apart", F.array("_apart")))
+        open_lists = _connected(measured.drop("a", "leader", "_apart"), links)
         rounds += 1
 
     nodes = classes

@@ -9,19 +9,21 @@ the forward algorithm; a text's is the product over its words.
 from __future__ import annotations
 
 import functools
-import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched, islice
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Runs of letters; longer ones are read in parts, which keeps probabilities in range.
-WORDS = re.compile(r"[^\W\d_]{1,32}")
-LETTER = re.compile(r"[^\W\d_]")
+from skein.llm.worker import kept
+
+# Runs of letters (Unicode category L); longer ones are read in parts, which keeps probabilities in range.
+WORDS = regex.compile(r"\p{L}{1,32}")
+LETTER = regex.compile(r"\p{L}")
 UNKNOWN = 1e-8  # of a character without a piece
 LONGEST = 12
 BASE = 0x9E3779B97F4A7C15  # of the pieces' polynomial hashes
@@ -168,10 +170,13 @@ class Identifier:
         return self.languages[best], float(1 / np.exp(total - total[best]).sum()), letters, float(total[best])
 
 
-@functools.lru_cache(maxsize=1)
+def _identifier(model: tuple) -> Identifier:
+    return Identifier({lang: dict(pieces) for lang, pieces in model})
+
+
 def identifier(model: tuple) -> Identifier:
     """One identifier for each Python worker, so its words serve all the worker's tasks."""
-    return Identifier({lang: dict(pieces) for lang, pieces in model})
+    return kept(_identifier, model)
 
 
 def language_of(model: Model) -> Callable[[Column], Column]:

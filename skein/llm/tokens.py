@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import functools
 import os
 import re
 from array import array
 from collections.abc import Iterable
 from itertools import islice
 
+from skein.llm.worker import kept
+
 # Letters here are a subset that every pre-tokenizer takes as letters.
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 # A word with the white space before it, its closing punctuation apart.
@@ -66,10 +67,9 @@ class TextEncoder:
         return [b"".join(map(self.known.__getitem__, p)) for p in parts]
 
 
-@functools.lru_cache(maxsize=2)
 def encoder(path: str, plain: bool = False) -> TextEncoder:
     """One encoder for each Python worker, so its words serve all the worker's tasks."""
-    return TextEncoder(path, plain)
+    return kept(TextEncoder, path, plain)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
