@@ -17,26 +17,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skein.llm.tokens import encoder
+from skein.llm.tokens import MOST_WORDS, encoder
 from skein.session import materialize
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 ROWS_AT_ONCE = 256
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1, most_words: int = MOST_WORDS) -> DataFrame:
     """Every document's token ids and ``end_id``, cut into pieces of ``capacity`` where longer.
 
     Reads ``doc_id`` and ``text`` only; other columns do not matter.  A null or
     empty text gives one piece with the end id alone, a null ``doc_id`` stays
     null, and repeated rows give repeated pieces.  ``ids`` holds little-endian
     unsigned 32-bit integers, ``start`` the number of the document's ids before
-    the piece.
+    the piece.  A Python worker keeps the ids of up to ``most_words`` words, about
+    200 bytes each.
     """
     end, step = np.array([end_id], "<u4").tobytes(), 4 * capacity
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        encode = encoder(tokenizer, most_words).encode
         for whole in batches:
             for at in range(0, whole.num_rows, ROWS_AT_ONCE):
                 batch = whole.slice(at, ROWS_AT_ONCE)

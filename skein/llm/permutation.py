@@ -5,6 +5,10 @@ inverted file of the vectors that name it, with its place in their order.  A
 query adds up, over its own pivots' files, how well the places agree; that ranks
 vectors by Spearman's footrule.  The best are ranked again by inner product.
 
+Pivots compare angles, which order inner products only among vectors of one
+length.  So all vectors are first lifted to the length of the longest by a
+coordinate of their own, which is zero in queries: inner products stay as they are.
+
 Equal vectors are one entry with their smallest ids, so copies neither crowd out
 other vectors nor fill the pivots.
 """
@@ -22,9 +26,15 @@ from skein.session import materialize
 BASE_BLOCK, QUERY_BLOCK = 8192, 4096
 
 
+def lifted(rows: np.ndarray, longest: float) -> np.ndarray:
+    """The rows divided by ``longest``, with one more coordinate that makes them unit vectors."""
+    rows = rows / longest
+    return np.hstack([rows, np.sqrt(np.maximum(1 - (rows**2).sum(axis=1, keepdims=True), 0))])
+
+
 def pivot_order(rows: np.ndarray, pivots: np.ndarray, named: int) -> np.ndarray:
     """Each row's nearest pivots, nearest first."""
-    return np.argsort(-(unit(rows) @ pivots.T), axis=1, kind="stable")[:, :named]
+    return np.argsort(-(rows @ pivots.T), axis=1, kind="stable")[:, :named]
 
 
 class InvertedFiles:
@@ -49,7 +59,7 @@ class InvertedFiles:
         return total
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, pivots: int = 256, named: int = 64, share: float = 0.12) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, pivots: int = 2048, named: int = 64, share: float = 0.15) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` nearest by inner product.
 
     Both tables have ``vec_id`` and ``embedding``; a query does not find its own
@@ -57,7 +67,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, pivots: int = 2
     Ties go to the smaller id.  The pivots are a sample of ``pivots`` different
     vectors; every vector is indexed.  Of each block of different vectors the best
     ``share`` by footrule is ranked exactly, at least ``10 * k``, with all that
-    agree as well as the last of them.  Blocks of queries meet blocks of vectors,
+    agree as well as the last of them; with a share of 1 the result is exact.  Blocks of queries meet blocks of vectors,
     so memory does not grow with either.
     """
     rows, asked = (t.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")) for t in (vectors, queries))
@@ -65,10 +75,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, pivots: int = 2
     place = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
     copies = rows.withColumn("place", place).where(F.col("place") <= k + 1).groupBy("embedding").agg(F.sort_array(F.collect_set("vec_id")).alias("vec_ids"))
     rows, asked = materialize(copies.withColumn("vec_id", F.col("vec_ids")[0]), "nearest-rows"), materialize(asked, "nearest-queries")
+    largest = F.array_max(F.transform("embedding", F.abs))
+    squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + (x / largest) * (x / largest))
+    longest = rows.agg(F.max(largest * F.sqrt(squares))).first()[0]
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).collect()
     if not sample:
         return rows.select(F.col("vec_id").alias("query_id"), F.lit(0).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
-    points = unit(np.array([r["embedding"] for r in sample]))
+    points = lifted(np.array([r["embedding"] for r in sample]), longest)
     named = min(named, len(points))
     blocks, query_blocks = -(-rows.count() // BASE_BLOCK), max(1, -(-asked.count() // QUERY_BLOCK))
 
@@ -77,10 +90,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, pivots: int = 2
         if len(base) and len(wanted):
             base = base.sort_values("vec_id")
             ids, values = base["vec_ids"].to_numpy(), np.stack(base["embedding"])
-            files = InvertedFiles(pivot_order(values, points, named), len(points))
+            files = InvertedFiles(pivot_order(lifted(values, longest), points, named), len(points))
             likely = min(len(ids), max(10 * k, int(share * len(ids))) + 1)
             targets = np.stack(wanted["embedding"])
-            for query, target, order in zip(wanted["vec_id"], targets, pivot_order(targets, points, named), strict=True):
+            for query, target, order in zip(wanted["vec_id"], targets, pivot_order(unit(targets), points[:, :-1], named), strict=True):
                 agreement = files.agreement(order)
                 best = np.flatnonzero(agreement >= np.partition(agreement, -likely)[-likely])
                 scores = values[best] @ target

@@ -17,8 +17,7 @@ WORDS = re.compile(rf"\s*[{LETTERS}]+(?=[\s.,;:!?)]|\Z)|\s*\S+|\s+")
 # Python takes these as white space; the tokenizers do not.
 SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 PLAIN = re.compile(f" ?[{LETTERS}]+")
-# About 200 MB in a Python worker.
-MOST_WORDS = 800_000
+MOST_WORDS = 800_000  # about 200 MB in a Python worker
 
 
 class TextEncoder:
@@ -28,10 +27,10 @@ class TextEncoder:
     before they look up tokens, so a word's ids do not depend on its
     neighbours.  Texts with a special token's string or a separator control
     character, where that cut differs, are encoded whole.  With ``plain``, special
-    tokens' strings are ordinary text.
+    tokens' strings are ordinary text.  At most ``most_words`` words are kept.
     """
 
-    def __init__(self, path: str, plain: bool = False):
+    def __init__(self, path: str, plain: bool = False, most_words: int = MOST_WORDS):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -44,6 +43,7 @@ class TextEncoder:
         self.letters = str.maketrans({c: self._spelled(c) for c in map(chr, range(256)) if PLAIN.fullmatch(c) and c != " "})
         self.space = self._spelled(" a").removesuffix(self._spelled("a"))
         self.known: dict[str, bytes] = {}
+        self.most_words = most_words
 
     def _spelled(self, text: str) -> str:
         normalizer = self.tokenizer.normalizer
@@ -61,15 +61,15 @@ class TextEncoder:
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; null is the empty text."""
         parts = [[t] if any(map(t.__contains__, self.whole)) else WORDS.findall(t) for t in (t or "" for t in texts)]
-        if len(self.known) > MOST_WORDS:  # common words came first; they stay
-            self.known = dict(islice(self.known.items(), MOST_WORDS // 2))
+        if len(self.known) > self.most_words:  # common words came first; they stay
+            self.known = dict(islice(self.known.items(), self.most_words // 2))
         self._learn([word for word in set().union(*parts) if word not in self.known])
         return [b"".join(map(self.known.__getitem__, p)) for p in parts]
 
 
-def encoder(path: str, plain: bool = False) -> TextEncoder:
+def encoder(path: str, most_words: int = MOST_WORDS) -> TextEncoder:
     """One encoder for each Python worker, so its words serve all the worker's tasks."""
-    return kept(TextEncoder, path, plain)
+    return kept(TextEncoder, path, False, most_words)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +17,8 @@ def usable(vector: Column) -> Column:
 
 def matrix(vectors: pa.Array) -> np.ndarray:
     """A list column as rows of doubles; all lists must have one length."""
+    if len(pc.unique(pc.list_value_length(vectors))) > 1:
+        raise ValueError("vectors of one column must have one length")
     return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
 
 

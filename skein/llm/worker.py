@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable
 
+import pyarrow as pa
+
 _held: dict = {}
 
 
@@ -15,5 +18,7 @@ def kept[T](make: Callable[..., T], *key) -> T:
     """
     if (make, key) not in _held:
         _held.clear()
+        gc.collect()
+        pa.default_memory_pool().release_unused()
         _held[make, key] = make(*key)
     return _held[make, key]

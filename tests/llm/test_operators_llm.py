@@ -259,3 +259,16 @@ def test_similar_documents_against_all_pairs(spark):
 
 def test_digest_is_unsigned(spark):
     assert spark.range(1).select(F.crc32(F.lit(b"a"))).first()[0] == zlib.crc32(b"a")
+
+
+def test_nearest_with_unequal_lengths(spark):
+    """At least 0.95 of the largest inner products are found when vectors differ in length."""
+    pick = np.random.default_rng(5)
+    values = pick.normal(size=(4000, 24)) * pick.uniform(0.5, 2, (4000, 1))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id long, embedding array<double>")
+    found = permutation.nearest(vectors, vectors.where("vec_id % 40 = 0"), k=10).collect()
+    products = values[::40] @ values.T
+    products[np.arange(100), np.arange(100) * 40] = -np.inf
+    best = np.argsort(-products, axis=1)[:, :10]
+    assert len(found) == 1000
+    assert sum(r["vec_id"] in best[r["query_id"] // 40] for r in found) >= 950
