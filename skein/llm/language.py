@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skein.llm.worker import kept
+from skein.session import materialize
 
 # Runs of letters (Unicode category L); longer ones are read in parts, which keeps probabilities in range.
 WORDS = regex.compile(r"\p{L}{1,32}")
@@ -27,7 +28,7 @@ LETTER = regex.compile(r"\p{L}")
 UNKNOWN = 1e-8  # of a character without a piece
 LONGEST = 12
 BASE = 0x9E3779B97F4A7C15  # of the pieces' polynomial hashes
-MOST_WORDS = 400_000
+MOST_WORDS = 200_000
 # A text is foreign when its letters are this many times as surprising as usual in its likeliest language,
 FOREIGN = 2.5
 # and by this much more in all, so one key or rare name does not condemn a short text.
@@ -199,7 +200,9 @@ def in_taught_language(labelled: DataFrame, model: Model, sample: int = 400) ->
     The likeliest language of a foreign text still explains it badly: its letters
     are far less probable than those of the ``labelled`` texts in that language.
     """
-    found = _sample(labelled, sample).select("lang", language_of(model)("text").alias("found")).where("found.letters > 0")
+    # Written first, so that no text outside the sample is scored.
+    sampled = materialize(_sample(labelled, sample), "language-sample")
+    found = sampled.select("lang", language_of(model)("text").alias("found")).where("found.letters > 0")
     usual = found.groupBy("lang").agg(F.median(F.expr("found.likelihood / found.letters"))).collect()
 
     def taught(found: Column) -> Column:
