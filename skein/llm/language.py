@@ -58,13 +58,14 @@ def _edges(word: str, pieces) -> list[list[tuple[int, str]]]:
 def fit_pieces(texts: list[str], pieces: set[str], rounds: int = 3) -> dict[str, float]:
     """Piece probabilities that explain the texts' words, by expectation maximisation."""
     counts = Counter(w for t in texts for w in words(t))
-    graphs = [(_edges(w, pieces), n) for w, n in counts.items()]
-    chance = {p: len(p) ** 2 for edges, _ in graphs for into in edges for _, p in into}
-    total = sum(chance.values())
-    chance = {p: c / total for p, c in chance.items()}
+    # The words' graphs are worked out again each time: all of them would stay in the worker's memory.
+    chance = dict.fromkeys(p for w in counts for into in _edges(w, pieces) for _, p in into)
+    total = sum(len(p) ** 2 for p in chance)
+    chance = {p: len(p) ** 2 / total for p in chance}
     for _ in range(rounds):
         expected: dict[str, float] = dict.fromkeys(chance, 0.01)
-        for edges, n in graphs:
+        for word, n in counts.items():
+            edges = _edges(word, pieces)
             forward = [1.0]
             for into in edges:
                 forward.append(sum(forward[i] * chance[p] for i, p in into))

@@ -54,7 +54,7 @@ def _anchors(hashes: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """As ``word_hashes``, about a megabyte at a time, which bounds its memory."""
+    """As ``word_hashes``, about half a megabyte at a time, which bounds its memory."""
     piece = np.cumsum([len(t or "") for t in texts]) // BYTES_AT_ONCE
     firsts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(texts)]
     parts = [word_hashes(texts[a:b], fold=False) for a, b in zip(firsts, firsts[1:])]

@@ -7,11 +7,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+from skein.llm.worker import release
+
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 BASE = 0x9E3779B97F4A7C15
 ODD = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], np.uint64)
-BYTES_AT_ONCE = 1_000_000
+BYTES_AT_ONCE = 500_000
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -69,7 +71,8 @@ def shingle_sets(texts: list[str | None], words: int = 5) -> list[np.ndarray]:
 
 
 def document_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[int, np.ndarray]]:
-    """The first column's value and the shingles of the second's text, row by row, about a megabyte at a time."""
+    """The first column's value and the shingles of the second's text, row by row, about half a megabyte at a time."""
+    release()
     for batch in batches:
         keys, texts, held, size = batch.column(0).to_pylist(), batch.column(1), [], 0
         first = 0
