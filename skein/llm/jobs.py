@@ -47,7 +47,8 @@ def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in 24 shards of near equal bytes, split by length and by bytes a character.
 
-    Copies of a text agree in both, so they share a shard.
+    Copies of a text agree in both and share a shard, unless they are so many
+    that the shards' sizes would differ.
     """
     docs = _table(spark, data_dir, "documents")
     length = F.length("text")
