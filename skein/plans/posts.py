@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.operators import duplicates, members, tags, threads
+from skein.operators import duplicates, influence, members, search, suggestions, tags, threads
 from skein.operators import posts as ops
 from skein.operators.upsert import latest_versions
 from skein.plans.ingest import ingested
@@ -235,3 +235,20 @@ def duplicate_questions(spark: SparkSession, base_dir: str) -> DataFrame:
 def contributor_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many members still post in the months after they joined, per month of joining."""
     return members.contributor_retention(load_current_posts(spark, base_dir, ("owner_user_id", "creation_date")))
+
+
+def question_search_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much every word speaks for every question that uses it, for full-text search."""
+    return search.search_index(load_current_posts(spark, base_dir, Q + ("title", "body")).where("post_type_id = 1"))
+
+
+def answerer_influence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Members by whom they help: votes received through answers, weighed by the askers' own influence."""
+    return influence.influence(influence.votes_between(load_current_posts(spark, base_dir, Q + ("parent_id", "owner_user_id"))))
+
+
+def tag_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five tags for every fifth question by id, learned from the titles and tags of the others."""
+    asked = load_current_posts(spark, base_dir, Q + ("title", "tags")).where("post_type_id = 1")
+    learned = suggestions.learn_tags(asked.where("id % 5 != 0"))
+    return suggestions.suggest_tags(*learned, asked.where("id % 5 = 0"))

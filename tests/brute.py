@@ -9,10 +9,12 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import json
+import math
 import re
 import xml.etree.ElementTree as ET
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow.parquet as pq
 import regex
 
@@ -209,6 +211,35 @@ def duplicate_answers(titles, threshold=0.5):
     return found
 
 
+def index_answers(questions):
+    """Of ``(id, title, body)`` triples, the Okapi weight of every word of every question."""
+    texts = {}
+    for i, title, body in questions:
+        plain = re.sub(r"&[A-Za-z0-9#]+;", " ", re.sub(r"<[^<>]+>", " ", body or ""))
+        if found := re.findall(r"\w+", f"{title or ''} {plain}".lower()):
+            texts[i] = Counter(found)
+    uses = Counter(w for t in texts.values() for w in t)
+    mean = sum(t.total() for t in texts.values()) / max(1, len(texts))
+    return [
+        (w, i, n, math.log(1 + (len(texts) - uses[w] + 0.5) / (uses[w] + 0.5)) * 2.2 * n / (n + 0.3 + 0.9 * t.total() / mean))
+        for i, t in texts.items()
+        for w, n in t.items()
+    ]
+
+
+def exact_influence(votes, passed_on=0.85):
+    """The solution of the linear equations, from ``{(voter, member): votes}``."""
+    people = sorted({p for pair in votes for p in pair})
+    at = {p: i for i, p in enumerate(people)}
+    given = np.zeros((len(people), len(people)))
+    for (voter, member), n in votes.items():
+        given[at[member], at[voter]] = n
+    cast = given.sum(axis=0)
+    given = np.where(cast > 0, given / np.where(cast > 0, cast, 1), 1 / len(people))
+    solved = np.linalg.solve(np.eye(len(people)) - passed_on * given, np.full(len(people), (1 - passed_on) / len(people)))
+    return {p: (int(sum(n for (_, m), n in votes.items() if m == p)), solved[at[p]]) for p in people}
+
+
 def current_post_answers(posts):
     """Answers to the questions about the latest version of every post."""
     a, q = {}, {p["id"]: p for p in _q(posts)}
@@ -239,6 +270,7 @@ def current_post_answers(posts):
         order = sorted((-e[0], -e[2], -e[1], owner) for (t, owner), e in experts.items() if t == tag)
         a["tag_experts"] += [(tag, rank, owner, -acc, -n, -score) for rank, (acc, score, n, owner) in enumerate(order[:10], 1)]
     a["duplicate_questions"] = duplicate_answers([(p["id"], p["title"]) for p in q.values()])
+    a["question_search_index"] = index_answers([(p["id"], p["title"], p["body"]) for p in q.values()])
     months = defaultdict(set)
     for p in posts:
         if p["owner_user_id"] is not None and p["creation_date"] is not None:

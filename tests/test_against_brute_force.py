@@ -23,6 +23,7 @@ POST_JOBS = [
     "questions_per_month_by_tag", "unanswered_by_tag", "dangling_accepted_answers", "answer_count_mismatches",
     "upsert_posts", "posts_per_owner", "question_threads", "orphaned_answers", "related_tags", "tag_experts",
     "duplicate_questions", "contributor_retention",
+    "question_search_index",
 ]
 PASSENGER_JOBS = [
     "avg_age_by_survival", "sex_age_bands", "survivor_sex_age_bands", "embarkation_counts", "survivors_by_class",
