@@ -39,7 +39,7 @@ class TextEncoder:
         self.vocabulary_size = self.tokenizer.get_vocab_size()
         self.whole = (*SEPARATORS, *(t.content for t in self.tokenizer.get_added_tokens_decoder().values()))
         # Plain words skip the normalizer and the pre-tokenizer: these say what the two make of each letter.
-        self.model = Tokenizer(self.tokenizer.model)
+        self.model = self.tokenizer.model
         self.letters = str.maketrans({c: self._spelled(c) for c in map(chr, range(256)) if PLAIN.fullmatch(c) and c != " "})
         self.space = self._spelled(" a").removesuffix(self._spelled("a"))
         self.known: dict[str, bytes] = {}
@@ -54,9 +54,10 @@ class TextEncoder:
         plain = [w for w in words if PLAIN.fullmatch(w)]
         other = [w for w in words if not PLAIN.fullmatch(w)]
         spelled = [self.space + w[1:].translate(self.letters) if w[0] == " " else w.translate(self.letters) for w in plain]
-        for tokenizer, keys, texts in ((self.model, plain, spelled), (self.tokenizer, other, other)):
-            for key, found in zip(keys, tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
-                self.known[key] = array("I", found.ids).tobytes()
+        for key, text in zip(plain, spelled, strict=True):
+            self.known[key] = array("I", [token.id for token in self.model.tokenize(text)]).tobytes()
+        for key, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False), strict=True):
+            self.known[key] = array("I", found.ids).tobytes()
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; null is the empty text."""
