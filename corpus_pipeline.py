@@ -23,8 +23,10 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     # Documents can be long: fewer at once keep Python workers small, here and in the later stages.
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     model = fit_languages(docs, tokenizer_file("piece_bpe_32k.model"))
-    taught = in_taught_language(docs, model)
-    return docs.withColumn("_found", language_of(model)("text")).where(taught(F.col("_found"))).select(*docs.columns)
+    # Written, as every text is scored before it is known what is usual.
+    scored = materialize(docs.select(F.struct("*").alias("document"), language_of(model)("text").alias("found")), "pipeline-languages")
+    taught = in_taught_language(scored.select("document.lang", "found"))
+    return scored.where(taught(F.col("found"))).select("document.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -9,12 +9,13 @@ the forward algorithm; a text's is the product over its words.
 from __future__ import annotations
 
 import functools
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched, islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,35 +50,111 @@ def words(text: str | None) -> list[str]:
     return WORDS.findall(text.lower()) if text else []
 
 
-def _edges(word: str, pieces) -> list[list[tuple[int, str]]]:
-    """For each end in ``▁word``, the starts and pieces that lead there; a lone character always does."""
-    word = "▁" + word
-    return [[(i, word[i:j]) for i in range(max(0, j - LONGEST), j) if word[i:j] in pieces or i == j - 1] for j in range(1, len(word) + 1)]
+def _hashes(pieces: Sequence[str]) -> pd.Index:
+    return pd.Index([functools.reduce(lambda h, c: (h * BASE + ord(c)) % 2**64, p, 0) for p in pieces], dtype=np.uint64)
 
 
-def fit_pieces(texts: list[str], pieces: set[str], rounds: int = 3) -> dict[str, float]:
-    """Piece probabilities that explain the texts' words, by expectation maximisation."""
-    counts = Counter(w for t in texts for w in words(t))
-    # The words' graphs are worked out again each time: all of them would stay in the worker's memory.
-    chance = dict.fromkeys(p for w in counts for into in _edges(w, pieces) for _, p in into)
-    total = sum(len(p) ** 2 for p in chance)
-    chance = {p: len(p) ** 2 / total for p in chance}
+class Graphs:
+    """All ways to cut words into pieces, for many words at once.
+
+    ``steps`` leads through them from the words' starts to their ends: an end, a
+    length, the words (longest first) that have a piece there, and the piece, -1 for
+    a lone character without one.
+    """
+
+    def __init__(self, found: Sequence[str], pieces: pd.Index):
+        self.order = sorted(range(len(found)), key=lambda i: -len(found[i]))
+        self.lengths = np.array([len(found[i]) + 1 for i in self.order])
+        starts = np.cumsum(self.lengths) - self.lengths
+        letters = np.frombuffer("".join("▁" + found[i] for i in self.order).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+        # at[k][i] is the piece of k + 1 letters that starts at letter i.
+        at, hashes = [], np.zeros(len(letters), np.uint64)
+        for k in range(min(LONGEST, self.lengths[0])):
+            hashes = hashes[: len(letters) - k] * np.uint64(BASE) + letters[k:]
+            at.append(pieces.get_indexer(hashes))
+        self.steps = []
+        for end in range(1, self.lengths[0] + 1):
+            reach = starts[: np.searchsorted(-self.lengths, -end, side="right")] + end
+            for k in range(1, min(LONGEST, end) + 1):
+                piece = at[k - 1][reach - k]
+                row = np.flatnonzero((piece >= 0) | (k == 1))
+                self.steps.append((end, k, row, piece[row]))
+
+    def forward(self, chances: np.ndarray) -> np.ndarray:
+        """The probability of each word's first letters, by their number and the word; ``chances`` has a row for each piece."""
+        forward = np.zeros((self.lengths[0] + 1, len(self.order), *chances.shape[1:]))
+        forward[0] = 1
+        for end, k, row, piece in self.steps:
+            forward[end, row] += forward[end - k, row] * chances[piece]
+        return forward
+
+    def expected(self, uses: np.ndarray, chances: np.ndarray) -> np.ndarray:
+        """How often each piece stands in words with so many ``uses``, over all ways to cut them."""
+        forward, words = self.forward(chances), np.arange(len(self.order))
+        whole = forward[self.lengths, words]
+        backward, found = np.zeros_like(forward), np.zeros(len(chances))
+        backward[self.lengths, words] = np.divide(uses[self.order], whole, out=np.zeros(len(words)), where=whole > 0)
+        for end, k, row, piece in reversed(self.steps):
+            share = chances[piece] * backward[end, row]
+            backward[end - k, row] += share
+            np.add.at(found, piece, forward[end - k, row] * share)
+        return found
+
+
+def word_counts(labelled: DataFrame) -> DataFrame:
+    """``lang``, ``word`` and its number ``n`` in all texts of the language."""
+
+    def rows(held: dict[str, Counter]) -> pa.RecordBatch:
+        found = [(lang, word, n) for lang, counts in held.items() for word, n in counts.items()]
+        return pa.RecordBatch.from_pydict(dict(zip(("lang", "word", "n"), map(list, zip(*found, strict=True)), strict=True)))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = defaultdict(Counter)
+        for batch in batches:
+            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                held[lang].update(words(text.as_py()))
+            if sum(map(len, held.values())) > MOST_WORDS:
+                yield rows(held)
+                held.clear()
+        if any(held.values()):
+            yield rows(held)
+
+    rows_with_both = labelled.where("lang is not null and text is not null").select("lang", "text")
+    return rows_with_both.mapInArrow(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+
+
+def fit_pieces(counts: DataFrame, pieces: set[str], rounds: int = 3) -> Model:
+    """Piece probabilities that explain each language's words, by expectation maximisation over all of them."""
+
+    def letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"letter": pa.array(sorted(set("".join(batch.column(0).to_pylist()))), pa.string())})
+
+    # No more rows than there are letters; a lone one is always a piece.
+    known = sorted(pieces.union(["▁"], (r.letter for r in counts.select("word").mapInArrow(letters, "letter string").distinct().collect())))
+    start = np.array([len(p) ** 2 for p in known] + [0], float)
+    chances: dict[str, np.ndarray] = {r.lang: start / start.sum() for r in counts.select("lang").distinct().collect()}
+
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, found = _hashes(known), {}
+        for batch in batches:
+            rows = batch.to_pandas()
+            for lang, own in rows.groupby("lang"):
+                for i in range(0, len(own), 10_000):
+                    part = own.iloc[i : i + 10_000]
+                    found[lang] = found.get(lang, 0) + Graphs(list(part["word"]), index).expected(part["n"].to_numpy(float), chances[lang])
+        for lang, uses in found.items():
+            met = np.flatnonzero(uses)
+            yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(met), pa.string()), "piece": met, "uses": uses[met]})
+
+    uses: dict[str, np.ndarray] = {}
     for _ in range(rounds):
-        expected: dict[str, float] = dict.fromkeys(chance, 0.01)
-        for word, n in counts.items():
-            edges = _edges(word, pieces)
-            forward = [1.0]
-            for into in edges:
-                forward.append(sum(forward[i] * chance[p] for i, p in into))
-            backward = [0.0] * len(edges) + [n / forward[-1] if forward[-1] else 0.0]
-            for j in range(len(edges), 0, -1):
-                for i, p in edges[j - 1]:
-                    share = chance[p] * backward[j]
-                    backward[i] += share
-                    expected[p] += forward[i] * share
-        total = sum(expected.values())
-        chance = {p: c / total for p, c in expected.items()}
-    return chance
+        uses = {lang: np.zeros(len(known) + 1) for lang in chances}
+        # No more rows than the vocabulary has pieces for each language.
+        for lang, piece, n in counts.mapInArrow(expect, "lang string, piece long, uses double").groupBy("lang", "piece").agg(F.sum("uses")).collect():
+            uses[lang][piece] = n + 0.01
+        chances = {lang: found / found.sum() for lang, found in uses.items()}
+    return {lang: {known[i]: float(chances[lang][i]) for i in np.flatnonzero(uses[lang][:-1])} for lang in sorted(chances)}
 
 
 def _sample(labelled: DataFrame, size: int) -> DataFrame:
@@ -89,22 +166,15 @@ def _sample(labelled: DataFrame, size: int) -> DataFrame:
     return rows.join(F.broadcast(sizes), "lang").where(uniform < F.col("_part")).select("lang", "text")
 
 
-def fit_languages(labelled: DataFrame, vocabulary_file: str, sample: int = 400) -> Model:
-    """Learn every ``lang`` of ``labelled`` from about ``sample`` of its texts.
+def fit_languages(labelled: DataFrame, vocabulary_file: str, sample: int | None = None) -> Model:
+    """Learn every ``lang`` of ``labelled`` from all its texts, or from about ``sample`` of them.
 
-    Rows without text or ``lang`` teach nothing.  Which rows are in the sample
+    Rows without text or ``lang`` teach nothing.  Which rows are in a sample
     depends on their ``doc_id`` alone.  The model has at most the vocabulary's
-    size for each language.
+    size for each language, and its letters.
     """
-
-    def fit(texts: pd.DataFrame) -> pd.DataFrame:
-        found = fit_pieces(list(texts["text"]), vocabulary(vocabulary_file))
-        return pd.DataFrame({"lang": texts["lang"].iloc[0], "piece": list(found), "chance": list(found.values())})
-
-    model: Model = {}
-    for lang, piece, chance in _sample(labelled, sample).groupBy("lang").applyInPandas(fit, "lang string, piece string, chance double").collect():
-        model.setdefault(lang, {})[piece] = chance
-    return dict(sorted(model.items()))
+    counts = word_counts(labelled if sample is None else _sample(labelled, sample))
+    return fit_pieces(materialize(counts, "language-words"), vocabulary(vocabulary_file))
 
 
 class Identifier:
@@ -116,31 +186,16 @@ class Identifier:
         pieces = sorted(set().union(*model.values()))
         # The last row is for a character without a piece, which lookups give the number -1.
         self.chances = np.array([[m.get(p, f) for m, f in zip(model.values(), floor, strict=True)] for p in pieces] + [[UNKNOWN] * len(model)])
-        self.pieces = pd.Index([functools.reduce(lambda h, c: (h * BASE + ord(c)) % 2**64, p, 0) for p in pieces], dtype=np.uint64)
+        self.pieces = _hashes(pieces)
         self.places: dict[str, int] = {}
         self.scores = np.zeros((MOST_WORDS, len(model)), np.float32)
 
     def word_scores(self, found: Sequence[str]) -> np.ndarray:
         """The log probabilities of words in each language, by the forward algorithm over all words at once."""
-        order = sorted(range(len(found)), key=lambda i: -len(found[i]))
-        lengths = np.array([len(found[i]) + 1 for i in order])
-        starts = np.cumsum(lengths) - lengths
-        letters = np.frombuffer("".join("▁" + found[i] for i in order).encode("utf-32-le"), np.uint32).astype(np.uint64)
-        # at[k][i] is the piece of k + 1 letters that starts at letter i.
-        at, hashes = [], np.zeros(len(letters), np.uint64)
-        for k in range(min(LONGEST, lengths[0])):
-            hashes = hashes[: len(letters) - k] * np.uint64(BASE) + letters[k:]
-            at.append(self.pieces.get_indexer(hashes))
-        forward = np.zeros((lengths[0] + 1, len(found), len(self.languages)))
-        forward[0] = 1
-        for end in range(1, lengths[0] + 1):
-            reach = starts[: np.searchsorted(-lengths, -end, side="right")] + end
-            for k in range(1, min(LONGEST, end) + 1):
-                piece = at[k - 1][reach - k]
-                row = np.flatnonzero((piece >= 0) | (k == 1))
-                forward[end, row] += forward[end - k, row] * self.chances[piece[row]]
+        graphs = Graphs(found, self.pieces)
+        forward = graphs.forward(self.chances)
         scores = np.empty(forward.shape[1:])
-        scores[order] = np.log(np.maximum(forward[lengths, np.arange(len(found))], 1e-300))
+        scores[graphs.order] = np.log(np.maximum(forward[graphs.lengths, np.arange(len(found))], 1e-300))
         return scores
 
     def _learn(self, parts: list[tuple[str, ...]]) -> None:
@@ -195,16 +250,16 @@ def language_of(model: Model) -> Callable[[Column], Column]:
     return identify
 
 
-def in_taught_language(labelled: DataFrame, model: Model, sample: int = 400) -> Callable[[Column], Column]:
-    """A column function: whether a text is in a language of ``model``, from what ``language_of`` found.
+def in_taught_language(labelled: DataFrame) -> Callable[[Column], Column]:
+    """A column function: whether a text is in a taught language, from what ``language_of`` found.
 
     The likeliest language of a foreign text still explains it badly: its letters
-    are far less probable than those of the ``labelled`` texts in that language.
+    are far less probable than is usual in that language.  What is usual is the
+    median of all ``labelled`` texts, given by their ``lang`` and what was ``found``.
     """
-    # Written first, so that no text outside the sample is scored.
-    sampled = materialize(_sample(labelled, sample), "language-sample")
-    found = sampled.select("lang", language_of(model)("text").alias("found")).where("found.letters > 0")
-    usual = found.groupBy("lang").agg(F.median(F.expr("found.likelihood / found.letters"))).collect()
+    each = labelled.where("lang is not null and found.letters > 0").select("lang", F.round(F.expr("found.likelihood / found.letters"), 3).alias("each"))
+    # Rounded, so that a language has no more different values than the scale has steps.
+    usual = each.groupBy("lang", "each").count().groupBy("lang").agg(F.percentile("each", 0.5, F.col("count"))).collect()
 
     def taught(found: Column) -> Column:
         least = F.coalesce(*(F.when(found["lang"] == lang, F.lit(FOREIGN * each)) for lang, each in usual), F.lit(0.0))
