@@ -221,7 +221,27 @@ def shared_lists(sets: DataFrame, classes: DataFrame, percent: int) -> DataFrame
 
     schema = "node long, shingle long, n long, indexed boolean, place long"
     listed = sets.where("short is not null and doc_id is not null").select("doc_id", "n_shingles", "short")
-    return listed.mapInArrow(keep, schema).distinct()
+    return listed.mapInArrow(keep, schema)
+
+
+def different_lists(members: DataFrame) -> DataFrame:
+    """The ``members`` of lists that hold several documents; of lists that hold the same ones, those of the shortest.
+
+    Near copies have most of their lists in common.  The first list in which
+    two documents meet stays: one that holds the same documents comes after it.
+    """
+    members = materialize(members, "jaccard-members")
+    # Each sum is far below 2**63: its terms have 44 bits and either sign.
+    together = F.sum(F.shiftright(F.xxhash64("node"), 20)).alias("together")
+    lists = members.groupBy("shingle").agg(F.min("node").alias("a"), F.max("node").alias("b"), F.count("*").alias("n"), together).where("a < b")
+    shortest = materialize(lists.groupBy("a", "b", "n", "together").agg(F.min("shingle").alias("shingle")).select("shingle"), "jaccard-lists")
+    table = bit_filter(shortest.select(F.col("shingle").alias("key")))
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(in_filter(table, batch.column("shingle").to_numpy())))
+
+    return members.mapInArrow(likely, members.schema).join(shortest, "shingle")
 
 
 def candidate_sets(docs: DataFrame, wanted: DataFrame, lengths: np.ndarray, words: int) -> DataFrame:
@@ -325,7 +345,7 @@ def similar_documents(docs: DataFrame, percent: int = 75, words: int = 5) -> Dat
     node = F.min(F.when(F.col("short").isNotNull(), F.col("doc_id"))).alias("node")
     classes = materialize(sets.where("class is not null").groupBy("class").agg(node, F.min("doc_id").alias("least")).where("node is not null"), "jaccard-classes")
     close = 2 * percent * F.col("place") <= (100 - percent) * (F.col("n") - F.col("place"))
-    members = shared_lists(sets, classes, percent).withColumns({"close": close, "apart": F.expr("cast(array() as array<double>)")})
+    members = different_lists(shared_lists(sets, classes, percent)).withColumns({"close": close, "apart": F.expr("cast(array() as array<double>)")})
     open_lists = _connected(members, None)
     texts = candidate_sets(docs, open_lists.select("node").distinct(), lengths, words).persist(StorageLevel.DISK_ONLY)
 
