@@ -4,7 +4,8 @@ Two titles are alike when at least ``threshold`` of the words in either stand in
 both.  Alike titles share several words, and if each title's words are sorted from
 rare to common, they share some among the first ones.  So titles meet by
 combinations of up to three of their rarer words.  A common word alone brings no
-two titles together, and no alike pair is missed.
+two titles together, and no alike pair is missed.  Most titles that meet are not
+alike; 64 bits of each tell nearly all of these apart before they are kept as pairs.
 """
 
 from __future__ import annotations
@@ -31,32 +32,41 @@ def _sorted_titles(titles: DataFrame) -> DataFrame:
     return placed.groupBy("id").agg(order["word"].alias("words"))
 
 
+def _parities(words: str) -> Column:
+    """64 bits: whether an odd number of the words falls to each. Where two titles' bits differ, one has a word that the other lacks."""
+    bit = lambda word: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(word), F.lit(64)).cast("int"))
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(bit(word)))
+
+
 def _combinations(titles: DataFrame, count: int, least: Column, kind: str) -> DataFrame:
-    """``id``, ``n`` and a ``key`` for every ``count`` of a title's rarer words.
+    """``id``, ``n``, ``parities`` and a ``key`` for every ``count`` of a title's rarer words.
 
     An alike title has ``least`` of the ``n`` words or more; all but ``count`` of
     so many can be left out at the common end, and ``count`` shared ones remain.
     """
     size = F.col("n") - F.greatest(least, F.lit(count)) + count
-    rows = titles.where(F.col("n") >= count).select("id", "n", F.slice("words", F.lit(1), size.cast("int")).alias("_left"), F.lit(kind).alias("key"))
+    rows = titles.where(F.col("n") >= count).select("id", "n", "parities", F.slice("words", F.lit(1), size.cast("int")).alias("_left"), F.lit(kind).alias("key"))
     for _ in range(count):
-        found = rows.select("id", "n", "_left", "key", F.posexplode("_left").alias("_at", "_word"))
+        found = rows.select("id", "n", "parities", "_left", "key", F.posexplode("_left").alias("_at", "_word"))
         left = F.slice("_left", F.col("_at") + 2, F.size("_left"))
-        rows = found.select("id", "n", left.alias("_left"), F.concat_ws(" ", "key", "_word").alias("key"))
-    return rows.select("id", "n", F.xxhash64("key").alias("key"))
+        rows = found.select("id", "n", "parities", left.alias("_left"), F.concat_ws(" ", "key", "_word").alias("key"))
+    return rows.select("id", "n", "parities", F.xxhash64("key").alias("key"))
 
 
 def _candidates(titles: DataFrame, threshold: float) -> DataFrame:
     """Pairs ``id`` and ``earlier`` of titles that may be alike; every alike pair is among them."""
     n = F.col("n")
     least = F.ceil(n * threshold)
+    titles = titles.withColumn("parities", _parities("words"))
     short, long = titles.where(n <= LONG_TITLE), titles.where(n >= F.floor(F.lit(LONG_TITLE * threshold)))
     keys = [_combinations(short.where(least <= count) if count < 3 else short, count, least, str(count)) for count in (1, 2, 3)]
     pairs = []
     for rows, may_meet in ((reduce(DataFrame.unionAll, keys), F.lit(True)), (_combinations(long, 1, least, "long"), F.greatest("n", "_n") > LONG_TITLE)):
         rows = materialize(rows, "title-keys")
-        before = rows.select("key", F.col("id").alias("earlier"), F.col("n").alias("_n"))
+        before = rows.select("key", F.col("id").alias("earlier"), F.col("n").alias("_n"), F.col("parities").alias("_parities"))
         alike = (F.col("earlier") < F.col("id")) & (F.least("n", "_n") >= threshold * F.greatest("n", "_n")) & may_meet
+        unshared = F.bit_count(F.col("parities").bitwiseXOR(F.col("_parities")))
+        alike &= (1 + threshold) * unshared <= (1 - threshold) * (F.col("n") + F.col("_n")) + 1e-6
         pairs.append(rows.join(before, "key").where(alike).select("id", "earlier"))
     return pairs[0].unionAll(pairs[1]).distinct()
 

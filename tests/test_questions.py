@@ -39,3 +39,12 @@ def test_alike_titles_equal_all_pairs(spark, threshold):
     rows = list(enumerate(titles, 1))
     found = duplicates.duplicate_questions(spark.createDataFrame(rows, "id long, title string"), threshold)
     assert_same_rows(found, brute.duplicate_answers(rows, threshold))
+
+
+def test_titles_that_share_a_phrase_only_are_not_paired(spark):
+    # Made-up titles: four words that all have, and four of each one's own.
+    rows = [(i, ["how", "do", "i", "sort", *(f"own{i}x{j}" for j in range(4))]) for i in range(60)]
+    rows.append((60, [*rows[0][1][:-1], "other"]))
+    titles = duplicates._sorted_titles(spark.createDataFrame(rows, "id long, words array<string>")).selectExpr("*", "bigint(size(words)) n")
+    pairs = {(r.earlier, r.id) for r in duplicates._candidates(titles, 0.5).collect()}
+    assert (0, 60) in pairs and len(pairs) < 400  # of 1,830
