@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skein.llm.jaccard import similar_documents
 from skein.llm.language import fit_languages, in_taught_language, language_of
 from skein.llm.mixing import apply_mix, letter_share, plan_mix, sampling_key, word_count
-from skein.llm.packing import pack, token_pieces
+from skein.llm.packing import pack_texts
 from skein.llm.tokens import tokenizer_file
 from skein.session import materialize
 
@@ -50,7 +50,7 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents' token ids and their places in sequences of 4,096 tokens."""
     # Fewer words in memory than when packing runs alone: the stages before leave executors fuller.
-    return pack(token_pieces(docs, tokenizer_file("word_bpe_49k.json"), most_words=200_000))
+    return pack_texts(docs, tokenizer_file("word_bpe_49k.json"), most_words=200_000)
 
 
 STAGES = [
